@@ -145,3 +145,55 @@ def closest_friend_per_user(spark: SparkSession, folder: str) -> DataFrame:
 def approx_triangle_count(spark: SparkSession, folder: str) -> DataFrame:
     """Triangle count estimated from a bounded edge sample."""
     return t.approx_triangle_count(inputs.Graph.read(spark, folder).edges)
+
+
+def connected_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user labelled with the smallest id of its component."""
+    from amicus.operators import traversal
+
+    gr = inputs.Graph.read(spark, folder)
+    return traversal.connected_components(gr.users, gr.edges)
+
+
+def component_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Users and friendships per component."""
+    from amicus.operators import traversal
+
+    gr = inputs.Graph.read(spark, folder)
+    return traversal.component_sizes(traversal.connected_components(gr.users, gr.edges), gr.pairs)
+
+
+# The source user of the separation query: the first user of the fixed pairs.
+SEPARATION_SOURCE = 0
+
+
+def degrees_of_separation(spark: SparkSession, folder: str) -> DataFrame:
+    """Friendship hops from user 0 to every reachable user."""
+    from amicus.operators import traversal
+
+    gr = inputs.Graph.read(spark, folder)
+    return traversal.hops_from(gr.users, gr.edges, SEPARATION_SOURCE)
+
+
+def pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank (damping 0.85) of every user."""
+    from amicus.operators import traversal
+
+    gr = inputs.Graph.read(spark, folder)
+    return traversal.pagerank(gr.users, gr.edges)
+
+
+def k_core_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Core number of every user."""
+    from amicus.operators import traversal
+
+    gr = inputs.Graph.read(spark, folder)
+    return traversal.core_numbers(gr.users, gr.edges)
+
+
+def label_propagation_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Communities by label propagation."""
+    from amicus.operators import traversal
+
+    gr = inputs.Graph.read(spark, folder)
+    return traversal.label_propagation(gr.users, gr.edges)

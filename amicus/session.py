@@ -41,3 +41,37 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique location under the shared folder for one run's written tables."""
     return f"{shared_folder(spark)}/amicus/{name}-{uuid.uuid4().hex}"
+
+
+class RoundTables:
+    """Write each round of an iterative job as a table under the shared folder and read it back.
+
+    Reading a written table cuts the lineage and resets the optimizer's size estimates, which
+    otherwise compound from round to round. The run's folder is created here and removed by
+    :meth:`close`; nothing outside it is touched.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = scratch_path(spark, name)
+        self.n = 0
+
+    def cut(self, df):
+        self.n += 1
+        path = f"{self.root}/round-{self.n:05d}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def close(self) -> None:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            fs.delete(path, True)
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *exc):
+        self.close()
+        return False

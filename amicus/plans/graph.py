@@ -197,3 +197,24 @@ def label_propagation_communities(spark: SparkSession, folder: str) -> DataFrame
 
     gr = inputs.Graph.read(spark, folder)
     return traversal.label_propagation(gr.users, gr.edges)
+
+
+def _coded_lines(spark: SparkSession, folder: str):
+    from amicus.operators import as_coded
+    from amicus.sources import classify_adjacency_lines
+
+    return as_coded.coded_lines(classify_adjacency_lines(inputs.adjacency_lines(spark, folder)))
+
+
+def mutual_friends_as_coded(spark: SparkSession, folder: str) -> DataFrame:
+    """Mutual friends exactly as the original job forms them on irregular text."""
+    from amicus.operators import as_coded
+
+    return as_coded.mutual_friends_as_coded(_coded_lines(spark, folder))
+
+
+def top_mutual_friend_pairs_as_coded(spark: SparkSession, folder: str) -> DataFrame:
+    """The original counting job's top ten, friendless single-id records scored 1 included."""
+    from amicus.operators import as_coded
+
+    return as_coded.top_mutual_friend_pairs_as_coded(_coded_lines(spark, folder))

@@ -2,20 +2,30 @@
 
 from amicus.functions.text import (
     WHITESPACE,
-    drop_trailing_empty,
+    WHITESPACE_CHARS,
+    drop_trailing_delimiters,
     is_blank,
     is_plain_decimal,
     is_unsigned_id,
+    id_list_is_well_formed,
+    id_list_values,
+    ids_fit,
+    spaces_for_whitespace,
     split_fields,
     strip_ws,
 )
 
 __all__ = [
     "WHITESPACE",
-    "drop_trailing_empty",
+    "WHITESPACE_CHARS",
+    "drop_trailing_delimiters",
     "is_blank",
     "is_plain_decimal",
     "is_unsigned_id",
+    "id_list_is_well_formed",
+    "id_list_values",
+    "ids_fit",
+    "spaces_for_whitespace",
     "split_fields",
     "strip_ws",
 ]

@@ -1,6 +1,7 @@
 """Text column expressions: field splitting, white space and number checks.
 
-All of these are built-in Spark expressions, so they stay inside whole-stage code generation.
+All of these are built-in Spark expressions without lambda functions, so they compile into
+whole-stage generated code and run once per line.
 """
 
 from __future__ import annotations
@@ -8,23 +9,29 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regex class for white space: ASCII white space plus Unicode separators (no-break space etc.).
-WHITESPACE = r"[\s\p{Z}]"
+# The white-space characters stripped from values and ignored in blank lines: ASCII white space,
+# the information separators U+001C-U+001F, NEL, no-break space and the Unicode space separators.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
+# The same set as a Java regular-expression character class.
+WHITESPACE = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in WHITESPACE_CHARS) + "]"
 
-_EDGE_WS = rf"^{WHITESPACE}+|{WHITESPACE}+$"
-_BLANK = rf"^{WHITESPACE}*$"
 _DIGITS = r"^[0-9]+$"
 _PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 
 def strip_ws(col: Column) -> Column:
-    """Remove leading and trailing white space (Unicode aware)."""
-    return F.regexp_replace(col, _EDGE_WS, "")
+    """Remove leading and trailing white space."""
+    return F.btrim(col, F.lit(WHITESPACE_CHARS))
 
 
 def is_blank(col: Column) -> Column:
     """True when the string is empty or holds only white space."""
-    return F.regexp_like(col, F.lit(_BLANK))
+    return strip_ws(col) == ""
 
 
 def is_unsigned_id(col: Column) -> Column:
@@ -39,15 +46,55 @@ def is_plain_decimal(col: Column) -> Column:
     return F.regexp_like(s, F.lit(_PLAIN_DECIMAL)) & s.try_cast("double").isNotNull()
 
 
-def drop_trailing_empty(arr: Column) -> Column:
-    """Drop every empty string at the end of an array, as Java's String.split does."""
-    keep = F.array_max(F.transform(arr, lambda x, i: F.when(x != "", i + 1).otherwise(0)))
-    return F.slice(arr, 1, F.coalesce(keep, F.lit(0)))
+def spaces_for_whitespace(col: Column) -> Column:
+    """Every white-space character replaced by a plain space (a character map, no regex)."""
+    return F.translate(col, WHITESPACE_CHARS, " " * len(WHITESPACE_CHARS))
+
+
+# A list with white space already mapped to spaces: ids with optional spaces around them and one
+# optional comma at the very end (nothing after it).
+_SPACED_ID_LIST = r"^ *[0-9]+ *(?:, *[0-9]+ *)*,?$"
+
+
+def id_list_is_well_formed(spaced: Column) -> Column:
+    """True for '' or a comma-separated id list (white space mapped to spaces beforehand)."""
+    return (spaced == "") | F.regexp_like(spaced, F.lit(_SPACED_ID_LIST))
+
+
+def id_list_values(spaced: Column) -> Column:
+    """The ids of a well-formed list as array<bigint>, with NULL where an id overflows 64 bits."""
+    compact = F.regexp_replace(F.translate(spaced, " ", ""), ",$", "")
+    return F.when(compact == "", F.array().cast("array<bigint>")).otherwise(
+        F.split(compact, ",").try_cast("array<bigint>")
+    )
+
+
+def ids_fit(spaced: Column, ids: Column) -> Column:
+    """False when an id of the list overflowed; only lists with a 19-digit run are checked."""
+    return ~F.regexp_like(spaced, F.lit("[0-9]{19}")) | F.element_at(F.sort_array(ids), 1).isNotNull()
+
+
+def drop_trailing_delimiters(col: Column, delimiter: str) -> Column:
+    """Remove what a Java String.split would turn into trailing empty fields.
+
+    For a two-character delimiter like '::', trailing empty fields appear exactly when the line
+    ends in a run of delimiter characters of even length that starts after a non-delimiter
+    character (or at the start); that whole run is removed.
+    """
+    if len(delimiter) != 2 or delimiter[0] != delimiter[1]:
+        raise ValueError("only doubled one-character delimiters such as '::' are supported")
+    c = _regex_literal(delimiter[0])
+    pattern = f"(?<!{c})({c}{c})+$"
+    return F.when(col.endswith(delimiter), F.regexp_replace(col, pattern, "")).otherwise(col)
 
 
 def split_fields(col: Column, delimiter: str) -> Column:
-    """Split on a literal delimiter and drop trailing empty fields."""
-    return drop_trailing_empty(F.split(col, _regex_literal(delimiter), -1))
+    """Split on a literal doubled delimiter such as '::' and drop trailing empty fields.
+
+    A line of nothing but delimiters gives [''] rather than [], which no caller distinguishes:
+    both have fewer fields than any record needs.
+    """
+    return F.split(drop_trailing_delimiters(col, delimiter), _regex_literal(delimiter), -1)
 
 
 def _regex_literal(s: str) -> str:

@@ -40,15 +40,15 @@ def edge_pairs(edges: DataFrame) -> DataFrame:
     )
 
 
-def heads(accepted: DataFrame) -> DataFrame:
-    """Users heading at least one accepted line."""
-    return accepted.select("user_id").distinct()
+def heads(listing: DataFrame) -> DataFrame:
+    """Users heading at least one accepted line (from the listing relation)."""
+    return listing.select("user_id").distinct()
 
 
-def graph_users(accepted: DataFrame, listed: DataFrame) -> DataFrame:
+def graph_users(listing: DataFrame, listed: DataFrame) -> DataFrame:
     """Users of the cleaned graph: heads of accepted lines and every id some list names."""
     return (
-        accepted.select("user_id")
+        listing.select("user_id")
         .unionByName(listed.select(F.col("friend_id").alias("user_id")))
         .distinct()
     )
@@ -110,13 +110,13 @@ def degree_quantiles(
     ).select(F.col("z.q").alias("q"), F.col("z.values").cast("bigint").alias("degree"))
 
 
-def friendless_users(accepted: DataFrame, listed: DataFrame) -> DataFrame:
+def friendless_users(listing: DataFrame, listed: DataFrame) -> DataFrame:
     """Heads whose own lines name nobody but themselves, with how many others name them."""
     named_by = listed.groupBy(F.col("friend_id").alias("user_id")).agg(
         F.count(F.lit(1)).alias("named_by")
     )
     return (
-        heads(accepted)
+        heads(listing)
         .join(listed.select("user_id").distinct(), "user_id", "left_anti")
         .join(named_by, "user_id", "left")
         .select("user_id", F.coalesce("named_by", F.lit(0)).cast("bigint").alias("named_by"))
@@ -141,7 +141,7 @@ def adjacency_anomalies(accepted: DataFrame, listed: DataFrame) -> DataFrame:
     per_user = accepted.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.max(F.array_contains("friend_ids", me)).alias("self_listed"),
-        F.sum(F.size(F.filter("friend_ids", lambda x: x != me))).alias("listings"),
+        F.sum(F.size(F.array_remove("friend_ids", me))).alias("listings"),
     )
     one_sided = one_sided_friendships(listed).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("one_sided")

@@ -1,12 +1,12 @@
 """DuckDB reference SQL for the change-feed queries (see :mod:`amicus.plans.changes`)."""
 
-from amicus.plans.parsing_sql import ADJACENCY_CTES, with_ctes
+from amicus.plans.parsing_sql import ADJACENCY_CTES, WS_CLASS, with_ctes
 
-_CHANGE_CTES = r"""
+_CHANGE_CTES = f"""
 clean AS (
     SELECT change_id, user_id, friend_id, action, changed_at, received_at FROM (
         SELECT DISTINCT change_id, user_id, friend_id,
-               lower(regexp_replace(action, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) AS action,
+               lower(regexp_replace(action, '^{WS_CLASS}+|{WS_CLASS}+$', '', 'g')) AS action,
                changed_at, received_at
         FROM friendship_changes)
     WHERE action IN ('add', 'remove') AND friend_id IS NOT NULL AND friend_id <> user_id

@@ -28,7 +28,7 @@ def symmetric_adjacency(spark: SparkSession, folder: str) -> DataFrame:
 def friendless_users(spark: SparkSession, folder: str) -> DataFrame:
     """Heads whose lines name nobody, with how many others name them."""
     gr = inputs.Graph.read(spark, folder)
-    return g.friendless_users(gr.accepted, gr.listed)
+    return g.friendless_users(gr.listing, gr.listed)
 
 
 def one_sided_friendships(spark: SparkSession, folder: str) -> DataFrame:

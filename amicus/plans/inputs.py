@@ -13,6 +13,7 @@ from amicus.sources import (
     REVIEW_LINES,
     accepted_adjacency_lines,
     listed_edges,
+    listing,
     parse_businesses,
     parse_reviews,
     read_table,
@@ -25,10 +26,11 @@ class Graph:
     def __init__(self, lines: DataFrame):
         self.lines = lines
         self.accepted = accepted_adjacency_lines(lines)
-        self.listed = listed_edges(self.accepted)
+        self.listing = listing(self.accepted)
+        self.listed = listed_edges(self.listing)
         self.pairs = graph.friend_pairs(self.listed)
         self.edges = graph.pair_edges(self.pairs)
-        self.users = graph.graph_users(self.accepted, self.listed)
+        self.users = graph.graph_users(self.listing, self.listed)
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Graph":

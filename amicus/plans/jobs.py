@@ -27,6 +27,7 @@ from amicus.sources import (
     classify_business_lines,
     classify_review_lines,
     listed_edges,
+    listing,
     read_text_lines,
     write_tab_separated,
 )
@@ -51,7 +52,7 @@ def _adjacency(spark: SparkSession, path: str, quarantine: str | None):
     classified = classify_adjacency_lines(read_text_lines(spark, path))
     _quarantine(classified, quarantine, "adjacency_lines")
     accepted = _accepted(classified).select("user_id", "friend_ids")
-    return listed_edges(accepted)
+    return listed_edges(listing(accepted))
 
 
 def _reviews(spark: SparkSession, path: str, quarantine: str | None) -> DataFrame:

@@ -10,7 +10,7 @@ from amicus.plans import inputs
 
 def parse_adjacency(spark: SparkSession, folder: str) -> DataFrame:
     """One row per user heading an accepted adjacency line, with its merged friend list."""
-    return sources.parse_adjacency(inputs.Graph.read(spark, folder).accepted)
+    return sources.parse_adjacency(inputs.Graph.read(spark, folder).listing)
 
 
 def parse_reviews(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,12 +5,13 @@ input tables. They restate the parsing rules in plain SQL so tests can check the
 against an independent implementation.
 """
 
-# White space as a regular expression class: ASCII white space and Unicode separators.
-_WS = r"[\s\p{Z}]"
+# White space as a regular expression class: ASCII white space, U+001C-U+001F, NEL, no-break
+# space and the Unicode space separators.
+WS_CLASS = r"[\t\n\x{0b}\x{0c}\r\x{1c}-\x{1f} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 
 def _strip(expr: str) -> str:
-    return f"regexp_replace({expr}, '^{_WS}+|{_WS}+$', '', 'g')"
+    return f"regexp_replace({expr}, '^{WS_CLASS}+|{WS_CLASS}+$', '', 'g')"
 
 
 def _is_id(expr: str) -> str:
@@ -40,7 +41,7 @@ adj_class AS (
 ),
 adj_checked AS (
     SELECT line, head, items,
-           CASE WHEN regexp_full_match(line, '{_WS}*') THEN 'blank'
+           CASE WHEN regexp_full_match(line, '{WS_CLASS}*') THEN 'blank'
                 WHEN NOT {_is_id('head')}
                   OR len(list_filter(items, lambda x: NOT {_is_id('x')})) > 0 THEN 'bad_number'
            END AS reason
@@ -77,7 +78,7 @@ rev_fields AS (
 ),
 rev_checked AS (
     SELECT line, f,
-           CASE WHEN regexp_full_match(line, '{_WS}*') THEN 'blank'
+           CASE WHEN regexp_full_match(line, '{WS_CLASS}*') THEN 'blank'
                 WHEN len(f) < 4 THEN 'too_few_fields'
                 WHEN NOT coalesce(regexp_full_match({_strip('f[4]')}, '[+-]?[0-9]+(\\.[0-9]+)?'), false)
                   OR TRY_CAST({_strip('f[4]')} AS DOUBLE) IS NULL THEN 'bad_number'
@@ -97,7 +98,7 @@ bus_fields AS (
 ),
 bus_checked AS (
     SELECT line, f,
-           CASE WHEN regexp_full_match(line, '{_WS}*') THEN 'blank'
+           CASE WHEN regexp_full_match(line, '{WS_CLASS}*') THEN 'blank'
                 WHEN len(f) < 2 THEN 'too_few_fields'
            END AS reason
     FROM bus_fields

@@ -1,6 +1,6 @@
 """DuckDB reference SQL for the review and business queries (see :mod:`amicus.plans.ratings`)."""
 
-from amicus.plans.parsing_sql import BUSINESS_CTES, REVIEW_CTES, with_ctes
+from amicus.plans.parsing_sql import WS_CLASS, BUSINESS_CTES, REVIEW_CTES, with_ctes
 
 _RATING_CTES = """
 means AS (
@@ -112,9 +112,9 @@ USER_RATINGS_IN_LOCALITY_SQL = _ratings(
 )
 
 DUPLICATE_REVIEW_LINES_SQL = _ratings(
-    r"""
+    f"""
 SELECT line, count(*) AS n_copies FROM review_lines
-WHERE NOT regexp_full_match(line, '[\s\p{Z}]*')
+WHERE NOT regexp_full_match(line, '{WS_CLASS}*')
 GROUP BY line HAVING count(*) >= 2"""
 )
 
@@ -135,11 +135,11 @@ BUSINESS_STAR_HISTOGRAM_SQL = _ratings(
 )
 
 CATEGORY_RATINGS_SQL = _ratings(
-    r"""
+    f"""
 SELECT c.category, count(DISTINCT c.business_id) AS n_businesses, count(r.stars) AS n_reviews,
        avg(r.stars) AS avg_stars
 FROM (SELECT DISTINCT business_id,
-             regexp_replace(unnest(string_split(categories, ',')), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS category
+             regexp_replace(unnest(string_split(categories, ',')), '^{WS_CLASS}+|{WS_CLASS}+$', '', 'g') AS category
       FROM dedup) c
 LEFT JOIN reviews r ON r.business_id = c.business_id
 WHERE c.category <> ''

@@ -5,6 +5,7 @@ from amicus.sources.adjacency import (
     adjacency_line_errors,
     classify_adjacency_lines,
     listed_edges,
+    listing,
     parse_adjacency,
 )
 from amicus.sources.businesses import business_line_errors, classify_business_lines, parse_businesses
@@ -35,6 +36,7 @@ __all__ = [
     "classify_review_lines",
     "line_quality_summary",
     "listed_edges",
+    "listing",
     "parse_adjacency",
     "parse_businesses",
     "parse_reviews",

@@ -17,36 +17,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from amicus.functions.text import is_blank, is_unsigned_id, strip_ws
+from amicus.functions.text import (
+    id_list_is_well_formed,
+    id_list_values,
+    ids_fit,
+    is_blank,
+    spaces_for_whitespace,
+    strip_ws,
+)
 
 BLANK = "blank"
 BAD_NUMBER = "bad_number"
 
 
-def _list_items(rest):
-    items = F.split(rest, ",", -1)
-    n = F.size(items)
-    return F.when(F.element_at(items, -1) == "", F.slice(items, 1, n - 1)).otherwise(items)
-
-
 def classify_adjacency_lines(lines: DataFrame) -> DataFrame:
-    """Add ``reason`` (null when accepted), ``user_id`` and ``friend_ids`` to a ``line`` table."""
-    parts = F.split(F.col("line"), "\t", 2)
-    split = lines.select(
+    """Add ``reason`` (null when accepted), ``user_id`` and ``friend_ids`` to a ``line`` table.
+
+    Built as a chain of projections so that every intermediate value is computed once per line.
+    """
+    parts = lines.select("line", F.split(F.col("line"), "\t", 2).alias("_p"))
+    split = parts.select(
+        "line",
+        strip_ws(F.get(F.col("_p"), 0)).alias("_head"),
+        spaces_for_whitespace(F.coalesce(F.get(F.col("_p"), 1), F.lit(""))).alias("_list"),
+    )
+    typed = split.select(
         "line",
-        F.get(parts, 0).alias("_head"),
-        _list_items(F.coalesce(F.get(parts, 1), F.lit(""))).alias("_items"),
+        F.when(F.regexp_like("_head", F.lit(r"^[0-9]+$")), F.col("_head").try_cast("bigint")).alias("_user"),
+        "_list",
+        F.when(id_list_is_well_formed(F.col("_list")), id_list_values(F.col("_list"))).alias("_ids"),
     )
-    valid = is_unsigned_id(F.col("_head")) & F.forall(F.col("_items"), is_unsigned_id)
-    reason = F.when(is_blank(F.col("line")), F.lit(BLANK)).when(~valid, F.lit(BAD_NUMBER))
-    accepted = F.col("reason").isNull()
-    return split.withColumn("reason", reason).select(
+    return typed.select(
         "line",
-        "reason",
-        F.when(accepted, strip_ws(F.col("_head")).cast("bigint")).alias("user_id"),
-        F.when(accepted, F.transform("_items", lambda x: strip_ws(x).cast("bigint"))).alias(
-            "friend_ids"
-        ),
+        F.when(is_blank(F.col("line")), F.lit(BLANK))
+        .when(
+            F.col("_user").isNull() | F.col("_ids").isNull() | ~ids_fit(F.col("_list"), F.col("_ids")),
+            F.lit(BAD_NUMBER),
+        )
+        .alias("reason"),
+        F.col("_user").alias("user_id"),
+        F.col("_ids").alias("friend_ids"),
     )
 
 
@@ -64,20 +74,26 @@ def accepted_adjacency_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def listed_edges(accepted: DataFrame) -> DataFrame:
+def listing(accepted: DataFrame) -> DataFrame:
+    """Distinct (user_id, friend_id) over accepted lines; friend_id NULL for a line naming nobody.
+
+    Every graph relation (heads, L, pairs, users) derives from this one aggregate, so a query
+    that needs several of them scans and parses the adjacency text once and reuses the exchange.
+    """
+    return accepted.select("user_id", F.explode_outer("friend_ids").alias("friend_id")).distinct()
+
+
+def listed_edges(listing_rows: DataFrame) -> DataFrame:
     """L(u) as distinct (user_id, friend_id) rows, self-listing removed."""
-    return (
-        accepted.select("user_id", F.explode("friend_ids").alias("friend_id"))
-        .where(F.col("friend_id") != F.col("user_id"))
-        .distinct()
+    return listing_rows.where(
+        F.col("friend_id").isNotNull() & (F.col("friend_id") != F.col("user_id"))
     )
 
 
-def parse_adjacency(accepted: DataFrame) -> DataFrame:
+def parse_adjacency(listing_rows: DataFrame) -> DataFrame:
     """One row per user heading an accepted line with its merged, sorted friend list ([] if none)."""
-    exploded = accepted.select("user_id", F.explode_outer("friend_ids").alias("friend_id"))
-    return exploded.groupBy("user_id").agg(
+    return listing_rows.groupBy("user_id").agg(
         F.array_sort(
-            F.collect_set(F.when(F.col("friend_id") != F.col("user_id"), F.col("friend_id")))
+            F.collect_list(F.when(F.col("friend_id") != F.col("user_id"), F.col("friend_id")))
         ).alias("friends")
     )

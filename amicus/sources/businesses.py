@@ -21,21 +21,15 @@ BUSINESS_COLUMNS = ["business_id", "address", "categories"]
 
 def classify_business_lines(lines: DataFrame) -> DataFrame:
     """Add ``reason`` (null when accepted) and the three business columns."""
-    fields = F.col("_fields")
-    reason = F.when(is_blank(F.col("line")), F.lit(BLANK)).when(
-        F.size(fields) < 2, F.lit(TOO_FEW_FIELDS)
-    )
-    accepted = F.col("reason").isNull()
-    return (
-        lines.withColumn("_fields", split_fields(F.col("line"), "::"))
-        .withColumn("reason", reason)
-        .select(
-            "line",
-            "reason",
-            F.when(accepted, F.get(fields, 0)).alias("business_id"),
-            F.when(accepted, F.get(fields, 1)).alias("address"),
-            F.when(accepted, F.coalesce(F.get(fields, 2), F.lit(""))).alias("categories"),
-        )
+    parsed = lines.select("line", split_fields(F.col("line"), "::").alias("_f"))
+    f = F.col("_f")
+    reason = F.when(is_blank(F.col("line")), F.lit(BLANK)).when(F.size(f) < 2, F.lit(TOO_FEW_FIELDS))
+    return parsed.select(
+        "line",
+        reason.alias("reason"),
+        F.get(f, 0).alias("business_id"),
+        F.get(f, 1).alias("address"),
+        F.coalesce(F.get(f, 2), F.lit("")).alias("categories"),
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from amicus.functions.text import is_blank, is_plain_decimal, split_fields, strip_ws
+from amicus.functions.text import is_blank, split_fields, strip_ws
 
 BLANK = "blank"
 TOO_FEW_FIELDS = "too_few_fields"
@@ -19,28 +19,34 @@ BAD_NUMBER = "bad_number"
 
 REVIEW_COLUMNS = ["review_id", "user_id", "business_id", "stars"]
 
+_PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+
 
 def classify_review_lines(lines: DataFrame) -> DataFrame:
-    """Add ``reason`` (null when accepted) and the four typed review columns."""
-    fields = F.col("_fields")
-    stars = F.get(fields, 3)
+    """Add ``reason`` (null when accepted) and the four typed review columns.
+
+    Built as a chain of projections so that every intermediate value is computed once per line.
+    """
+    fields = lines.select("line", split_fields(F.col("line"), "::").alias("_f"))
+    stars = fields.select("line", "_f", strip_ws(F.get(F.col("_f"), 3)).alias("_s"))
+    typed = stars.select(
+        "line",
+        "_f",
+        F.when(F.regexp_like("_s", F.lit(_PLAIN_DECIMAL)), F.col("_s").try_cast("double")).alias("_stars"),
+    )
+    f = F.col("_f")
     reason = (
         F.when(is_blank(F.col("line")), F.lit(BLANK))
-        .when(F.size(fields) < 4, F.lit(TOO_FEW_FIELDS))
-        .when(~is_plain_decimal(stars), F.lit(BAD_NUMBER))
+        .when(F.size(f) < 4, F.lit(TOO_FEW_FIELDS))
+        .when(F.col("_stars").isNull(), F.lit(BAD_NUMBER))
     )
-    accepted = F.col("reason").isNull()
-    return (
-        lines.withColumn("_fields", split_fields(F.col("line"), "::"))
-        .withColumn("reason", reason)
-        .select(
-            "line",
-            "reason",
-            F.when(accepted, F.get(fields, 0)).alias("review_id"),
-            F.when(accepted, F.get(fields, 1)).alias("user_id"),
-            F.when(accepted, F.get(fields, 2)).alias("business_id"),
-            F.when(accepted, strip_ws(stars).cast("double")).alias("stars"),
-        )
+    return typed.select(
+        "line",
+        reason.alias("reason"),
+        F.get(f, 0).alias("review_id"),
+        F.get(f, 1).alias("user_id"),
+        F.get(f, 2).alias("business_id"),
+        F.col("_stars").alias("stars"),
     )
 
 

@@ -218,3 +218,43 @@ def top_mutual_friend_pairs_as_coded(spark: SparkSession, folder: str) -> DataFr
     from amicus.operators import as_coded
 
     return as_coded.top_mutual_friend_pairs_as_coded(_coded_lines(spark, folder))
+
+
+def _membership(gr) -> DataFrame:
+    return gr.edges.select(F.col("user_id").alias("node"), F.col("friend_id").alias("w"))
+
+
+def top_non_friend_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten pairs of non-friends sharing the most friends."""
+    from amicus.operators import wedges
+
+    gr = inputs.Graph.read(spark, folder)
+    friends = gr.pairs.select(F.col("user_a").alias("a"), F.col("user_b").alias("b"))
+    top = wedges.top_common_pairs(_membership(gr), 10, exclude=friends)
+    return top.select(
+        F.col("a").alias("user_a"), F.col("b").alias("user_b"), F.col("n").alias("n_mutual")
+    )
+
+
+def two_hop_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Friends of friends who are not friends, counted per user."""
+    from amicus.operators import wedges
+
+    gr = inputs.Graph.read(spark, folder)
+    nodes = gr.users.select(F.col("user_id").alias("node"))
+    return wedges.two_hop_counts(_membership(gr), nodes).select(
+        F.col("node").alias("user_id"), "reach2"
+    )
+
+
+def friend_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to ten non-friends per user, ranked by shared friends."""
+    from amicus.operators import wedges
+
+    gr = inputs.Graph.read(spark, folder)
+    return wedges.recommendations(_membership(gr), 10).select(
+        F.col("node").alias("user_id"),
+        F.col("candidate").alias("candidate_id"),
+        F.col("n").alias("n_mutual"),
+        "rank",
+    )

@@ -133,3 +133,20 @@ def city_ratings(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_reviewers(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct reviewers per business."""
     return rv.approx_distinct_reviewers(inputs.reviews(spark, folder))
+
+
+def co_reviewed_business_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten business pairs reviewed by the most common users."""
+    from pyspark.sql import functions as F
+
+    from amicus.operators import wedges
+
+    membership = (
+        inputs.reviews(spark, folder)
+        .select(F.col("business_id").alias("node"), F.col("user_id").alias("w"))
+        .distinct()
+    )
+    top = wedges.top_common_pairs(membership, 10)
+    return top.select(
+        F.col("a").alias("business_a"), F.col("b").alias("business_b"), F.col("n").alias("n_users")
+    )

@@ -92,7 +92,9 @@ def degree_distribution(user_degree: DataFrame) -> DataFrame:
 
 def top_degree_users(user_degree: DataFrame, k: int = 10) -> DataFrame:
     """The k users with the most friends, ties by smaller id, in that order."""
-    return user_degree.orderBy(F.desc("degree"), "user_id").limit(k).select("user_id", "degree")
+    from amicus.operators.ranking import top_k
+
+    return top_k(user_degree, "degree", k, ["user_id"]).select("user_id", "degree")
 
 
 def degree_quantiles(

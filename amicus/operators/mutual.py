@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amicus.operators.graph import degrees, empty_ids
+from amicus.operators.ranking import top_k
 
 
 def _oriented(pairs: DataFrame, membership: DataFrame) -> DataFrame:
@@ -98,7 +99,7 @@ def requested_pairs_that_are_friends(requests: DataFrame, pairs: DataFrame) -> D
 
 def top_pairs(counts: DataFrame, k: int = 10, score: str = "n_mutual") -> DataFrame:
     """The k pairs with the largest score, ties by smaller user_a then user_b, in that order."""
-    return counts.orderBy(F.desc(score), "user_a", "user_b").limit(k)
+    return top_k(counts, score, k, ["user_a", "user_b"])
 
 
 def mutual_count_histogram(counts: DataFrame) -> DataFrame:

@@ -9,12 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from amicus.operators.ranking import top_k
+
 DETAIL_COLUMNS = ["business_id", "address", "categories", "avg_stars"]
 
 
+def project_ratings(reviews: DataFrame, key: str = "business_id") -> DataFrame:
+    """Reviews narrowed to (key, stars), every review line kept; key is business_id or user_id."""
+    if key not in ("business_id", "user_id"):
+        raise ValueError("key must be business_id or user_id")
+    return reviews.select(key, "stars")
+
+
 def business_star_pairs(reviews: DataFrame) -> DataFrame:
     """Reviews narrowed to (business_id, stars), every review line kept."""
-    return reviews.select("business_id", "stars")
+    return project_ratings(reviews, "business_id")
 
 
 def business_avg_rating(reviews: DataFrame) -> DataFrame:
@@ -84,9 +93,7 @@ def rated_businesses(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
 def top_rated_businesses(reviews: DataFrame, businesses: DataFrame, k: int = 10) -> DataFrame:
     """The k recorded businesses with the highest mean, ties by smaller id, in that order."""
     return (
-        rated_businesses(reviews, businesses)
-        .orderBy(F.desc("avg_stars"), "business_id")
-        .limit(k)
+        top_k(rated_businesses(reviews, businesses), "avg_stars", k, ["business_id"])
         .select(*DETAIL_COLUMNS)
     )
 

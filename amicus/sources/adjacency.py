@@ -47,7 +47,7 @@ def classify_adjacency_lines(lines: DataFrame) -> DataFrame:
         "_list",
         F.when(id_list_is_well_formed(F.col("_list")), id_list_values(F.col("_list"))).alias("_ids"),
     )
-    return typed.select(
+    checked = typed.select(
         "line",
         F.when(is_blank(F.col("line")), F.lit(BLANK))
         .when(
@@ -55,8 +55,15 @@ def classify_adjacency_lines(lines: DataFrame) -> DataFrame:
             F.lit(BAD_NUMBER),
         )
         .alias("reason"),
-        F.col("_user").alias("user_id"),
-        F.col("_ids").alias("friend_ids"),
+        "_user",
+        "_ids",
+    )
+    accepted = F.col("reason").isNull()
+    return checked.select(
+        "line",
+        "reason",
+        F.when(accepted, F.col("_user")).alias("user_id"),
+        F.when(accepted, F.col("_ids")).alias("friend_ids"),
     )
 
 

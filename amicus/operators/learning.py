@@ -71,6 +71,7 @@ def fit_bias_model(
         empty_b = spark.createDataFrame([], "business_id string, b_business double")
         return BiasModel(0.0, empty_u, empty_b)
     with RoundTables(spark, "bias-model") as tables:
+        rows = tables.cut(rows)
         user_bias = tables.cut(rows.select("user_id").distinct().withColumn("b_user", F.lit(0.0)))
         business_bias = None
         for _ in range(rounds):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from amicus.operators import learning as lr
 from amicus.plans import inputs
 from amicus.plans.changes import ChangedGraph
-from amicus.session import scratch_path
+from amicus.session import materialize, scratch_path
 
 
 def rating_prediction_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +36,7 @@ def friendship_link_prediction(spark: SparkSession, folder: str) -> DataFrame:
     held-out flag so the 20% evaluation split can be read back.
     """
     cg = ChangedGraph(spark, folder)
-    examples = lr.link_examples(cg.before.pairs, cg.before.edges, cg.changes)
+    examples = materialize(lr.link_examples(cg.before.pairs, cg.before.edges, cg.changes), "link-examples")
     model, _ = lr.fit_link_model(examples)
     model.write().overwrite().save(scratch_path(spark, "link-model"))
     bucket = F.abs(F.xxhash64("user_a", "user_b", F.lit(7))) % 10

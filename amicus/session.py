@@ -75,3 +75,15 @@ class RoundTables:
     def __exit__(self, *exc):
         self.close()
         return False
+
+
+def materialize(df, name: str):
+    """Write ``df`` once under the shared folder and return the table read back.
+
+    For inputs that several later jobs read (a model's training examples, say): they are
+    computed once instead of once per job, and a lost executor cannot force a recomputation.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

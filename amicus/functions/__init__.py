@@ -11,6 +11,7 @@ from amicus.functions.text import (
     id_list_values,
     ids_fit,
     spaces_for_whitespace,
+    rows_where,
     split_fields,
     strip_ws,
 )
@@ -26,6 +27,7 @@ __all__ = [
     "id_list_values",
     "ids_fit",
     "spaces_for_whitespace",
+    "rows_where",
     "split_fields",
     "strip_ws",
 ]

@@ -99,3 +99,16 @@ def split_fields(col: Column, delimiter: str) -> Column:
 
 def _regex_literal(s: str) -> str:
     return "".join("\\" + c if c in r"\^$.|?*+()[]{}" else c for c in s)
+
+
+def rows_where(df, condition: Column, columns):
+    """The rows of ``df`` meeting ``condition``, with ``columns``, selected by a generator.
+
+    A Filter on a column computed by an expensive projection (a parsed line, say) is pushed
+    below that projection with the whole expression inlined, so the work is done twice. A
+    generator over a one-element array that is NULL when the condition fails keeps only the
+    wanted rows without giving the optimizer a predicate to push down.
+    """
+    names = [c if isinstance(c, str) else c._jc.toString() for c in columns]
+    packed = F.struct(*[F.col(n) for n in names])
+    return df.select(F.inline(F.when(condition, F.array(packed))))

@@ -19,14 +19,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from amicus.functions.text import rows_where
 from amicus.operators.graph import empty_ids
 
 
 def coded_lines(classified: DataFrame) -> DataFrame:
     """Accepted lines as (line_key, user_id, items) with the listed ids exactly as written."""
-    return classified.where(F.col("reason").isNull()).select(
-        F.xxhash64("line").alias("line_key"), "user_id", F.col("friend_ids").alias("items")
-    )
+    keyed = classified.withColumn("line_key", F.xxhash64("line"))
+    accepted = rows_where(keyed, F.col("reason").isNull(), ["line_key", "user_id", "friend_ids"])
+    return accepted.withColumnRenamed("friend_ids", "items")
 
 
 def _line_members(lines: DataFrame) -> DataFrame:

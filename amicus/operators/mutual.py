@@ -69,6 +69,31 @@ def mutual_friend_counts(pairs: DataFrame, membership: DataFrame) -> DataFrame:
     )
 
 
+def mutual_friends_of(accepted: DataFrame, wanted: DataFrame, bounded: bool = False) -> DataFrame:
+    """Mutual friends of the requested pairs (user_a < user_b) that are friends.
+
+    Only the requested users' lines are needed: the accepted lines are cut down to those users
+    right after parsing (a semi join against the request set), so nothing else is exploded or
+    shuffled. ``bounded`` says the request set has a fixed, small size (a parameter list), so it
+    is broadcast outright; otherwise adaptive execution broadcasts it only when measured small.
+    A pair are friends when either lists the other.
+    """
+    from amicus.sources.adjacency import listed_edges, listing
+
+    ends = (
+        wanted.select(F.col("user_a").alias("user_id"))
+        .unionByName(wanted.select(F.col("user_b").alias("user_id")))
+        .distinct()
+    )
+    if bounded:
+        ends = F.broadcast(ends)
+    lists = listed_edges(listing(accepted.join(ends, "user_id", "left_semi")))
+    forward = lists.select(F.col("user_id").alias("user_a"), F.col("friend_id").alias("user_b"))
+    backward = lists.select(F.col("friend_id").alias("user_a"), F.col("user_id").alias("user_b"))
+    friends = wanted.join(forward.unionByName(backward).distinct(), ["user_a", "user_b"], "left_semi")
+    return mutual_friend_sets(friends, lists)
+
+
 def normalize_requests(requests: DataFrame) -> DataFrame:
     """Requested unordered pairs (smaller id first) with their request ids; bad requests dropped."""
     x, y = F.col("user_x"), F.col("user_y")

@@ -93,20 +93,16 @@ def fixed_pairs_frame(spark: SparkSession, pairs=FIXED_PAIRS) -> DataFrame:
 
 
 def mutual_friends_for_pairs(spark: SparkSession, folder: str, pairs=FIXED_PAIRS) -> DataFrame:
-    """Mutual friends of the fixed pairs that are friends.
-
-    The wanted pairs are joined to the friendships first, so only their lists are expanded.
-    """
+    """Mutual friends of the fixed pairs that are friends; only those users' lists are read."""
     gr = inputs.Graph.read(spark, folder)
-    wanted = fixed_pairs_frame(spark, pairs).join(gr.pairs, ["user_a", "user_b"], "left_semi")
-    return m.mutual_friend_sets(wanted, gr.listed)
+    return m.mutual_friends_of(gr.accepted, fixed_pairs_frame(spark, pairs), bounded=True)
 
 
 def mutual_friends_for_requested_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Mutual friends for every requested pair that are friends."""
     gr = inputs.Graph.read(spark, folder)
-    wanted = m.requested_friend_pairs(inputs.pair_requests(spark, folder), gr.pairs)
-    return m.mutual_friend_sets(wanted, gr.listed)
+    requested = m.normalize_requests(inputs.pair_requests(spark, folder)).select("user_a", "user_b").distinct()
+    return m.mutual_friends_of(gr.accepted, requested)
 
 
 def requested_pairs_that_are_friends(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from amicus.functions.text import rows_where
 from amicus.operators import mutual as m
 from amicus.operators import ratings as r
 from amicus.operators.graph import friend_pairs
@@ -40,31 +41,31 @@ REPLACE = "overwrite"
 
 def _quarantine(classified: DataFrame, path: str | None, name: str) -> None:
     if path:
-        rejected = classified.where(F.col("reason").isNotNull()).select("line", "reason")
+        rejected = rows_where(classified, F.col("reason").isNotNull(), ["line", "reason"])
         rejected.write.mode("append").parquet(f"{path.rstrip('/')}/{name}")
 
 
-def _accepted(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("reason").isNull())
+def _accepted(classified: DataFrame, columns) -> DataFrame:
+    return rows_where(classified, F.col("reason").isNull(), columns)
 
 
 def _adjacency(spark: SparkSession, path: str, quarantine: str | None):
     classified = classify_adjacency_lines(read_text_lines(spark, path))
     _quarantine(classified, quarantine, "adjacency_lines")
-    accepted = _accepted(classified).select("user_id", "friend_ids")
+    accepted = _accepted(classified, ["user_id", "friend_ids"])
     return listed_edges(listing(accepted))
 
 
 def _reviews(spark: SparkSession, path: str, quarantine: str | None) -> DataFrame:
     classified = classify_review_lines(read_text_lines(spark, path))
     _quarantine(classified, quarantine, "review_lines")
-    return _accepted(classified).select(*REVIEW_COLUMNS)
+    return _accepted(classified, REVIEW_COLUMNS)
 
 
 def _businesses(spark: SparkSession, path: str, quarantine: str | None) -> DataFrame:
     classified = classify_business_lines(read_text_lines(spark, path))
     _quarantine(classified, quarantine, "business_lines")
-    return _accepted(classified).select(*BUSINESS_COLUMNS)
+    return _accepted(classified, BUSINESS_COLUMNS)
 
 
 def _pair_key() -> F.Column:
@@ -76,9 +77,10 @@ def mutual_friends_job(
     pairs=FIXED_PAIRS,
 ) -> DataFrame:
     """Mutual friends of fixed pairs; refuses to overwrite an existing output folder."""
-    listed = _adjacency(spark, adjacency_path, quarantine)
-    wanted = fixed_pairs_frame(spark, pairs).join(friend_pairs(listed), ["user_a", "user_b"], "left_semi")
-    result = m.mutual_friend_sets(wanted, listed)
+    classified = classify_adjacency_lines(read_text_lines(spark, adjacency_path))
+    _quarantine(classified, quarantine, "adjacency_lines")
+    accepted = _accepted(classified, ["user_id", "friend_ids"])
+    result = m.mutual_friends_of(accepted, fixed_pairs_frame(spark, pairs), bounded=True)
     write_tab_separated(result.select(_pair_key(), "mutual"), output_path, REFUSE)
     return result
 

@@ -22,6 +22,7 @@ from amicus.functions.text import (
     id_list_values,
     ids_fit,
     is_blank,
+    rows_where,
     spaces_for_whitespace,
     strip_ws,
 )
@@ -69,16 +70,14 @@ def classify_adjacency_lines(lines: DataFrame) -> DataFrame:
 
 def adjacency_line_errors(lines: DataFrame) -> DataFrame:
     """Quarantine: every rejected line occurrence with its reason."""
-    return classify_adjacency_lines(lines).where(F.col("reason").isNotNull()).select("line", "reason")
+    classified = classify_adjacency_lines(lines)
+    return rows_where(classified, F.col("reason").isNotNull(), ["line", "reason"])
 
 
 def accepted_adjacency_lines(lines: DataFrame) -> DataFrame:
     """One row per accepted line: ``user_id`` and the ids it names, as written (repeats kept)."""
-    return (
-        classify_adjacency_lines(lines)
-        .where(F.col("reason").isNull())
-        .select("user_id", "friend_ids")
-    )
+    classified = classify_adjacency_lines(lines)
+    return rows_where(classified, F.col("reason").isNull(), ["user_id", "friend_ids"])
 
 
 def listing(accepted: DataFrame) -> DataFrame:

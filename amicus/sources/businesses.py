@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from amicus.functions.text import is_blank, split_fields
+from amicus.functions.text import is_blank, rows_where, split_fields
 
 BLANK = "blank"
 TOO_FEW_FIELDS = "too_few_fields"
@@ -35,9 +35,9 @@ def classify_business_lines(lines: DataFrame) -> DataFrame:
 
 def parse_businesses(lines: DataFrame) -> DataFrame:
     """Typed business rows, one per accepted line, repeated lines kept."""
-    return classify_business_lines(lines).where(F.col("reason").isNull()).select(*BUSINESS_COLUMNS)
+    return rows_where(classify_business_lines(lines), F.col("reason").isNull(), BUSINESS_COLUMNS)
 
 
 def business_line_errors(lines: DataFrame) -> DataFrame:
     """Quarantine: every rejected line occurrence with its reason."""
-    return classify_business_lines(lines).where(F.col("reason").isNotNull()).select("line", "reason")
+    return rows_where(classify_business_lines(lines), F.col("reason").isNotNull(), ["line", "reason"])

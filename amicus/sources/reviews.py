@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from amicus.functions.text import is_blank, split_fields, strip_ws
+from amicus.functions.text import is_blank, rows_where, split_fields, strip_ws
 
 BLANK = "blank"
 TOO_FEW_FIELDS = "too_few_fields"
@@ -52,9 +52,9 @@ def classify_review_lines(lines: DataFrame) -> DataFrame:
 
 def parse_reviews(lines: DataFrame) -> DataFrame:
     """Typed review rows, one per accepted line, repeated lines kept."""
-    return classify_review_lines(lines).where(F.col("reason").isNull()).select(*REVIEW_COLUMNS)
+    return rows_where(classify_review_lines(lines), F.col("reason").isNull(), REVIEW_COLUMNS)
 
 
 def review_line_errors(lines: DataFrame) -> DataFrame:
     """Quarantine: every rejected line occurrence with its reason."""
-    return classify_review_lines(lines).where(F.col("reason").isNotNull()).select("line", "reason")
+    return rows_where(classify_review_lines(lines), F.col("reason").isNotNull(), ["line", "reason"])

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from amicus.functions.text import rows_where
 from amicus.operators import ratings as r
 from amicus.sources.reviews import REVIEW_COLUMNS, classify_review_lines
 from amicus.sources.tables import LINE_SCHEMA
@@ -61,13 +62,13 @@ def _start(writer, paths: StreamPaths, name: str, once: bool) -> StreamingQuery:
 
 def quarantine_query(lines: DataFrame, paths: StreamPaths, once: bool = True) -> StreamingQuery:
     """Append rejected review lines with reasons to ``paths.quarantine``."""
-    rejected = classify_review_lines(lines).where(F.col("reason").isNotNull()).select("line", "reason")
+    rejected = rows_where(classify_review_lines(lines), F.col("reason").isNotNull(), ["line", "reason"])
     writer = rejected.writeStream.format("parquet").outputMode("append").option("path", paths.quarantine)
     return _start(writer, paths, "quarantine", once)
 
 
 def _accepted(lines: DataFrame) -> DataFrame:
-    return classify_review_lines(lines).where(F.col("reason").isNull()).select(*REVIEW_COLUMNS)
+    return rows_where(classify_review_lines(lines), F.col("reason").isNull(), REVIEW_COLUMNS)
 
 
 def _running_mean(reviews: DataFrame, key: str) -> DataFrame:

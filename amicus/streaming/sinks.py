@@ -3,8 +3,7 @@
 An *upsert log* stores each micro-batch's updated rows under ``batch_id=N``. A batch that runs
 again after a failure (Spark replays it with the same id and the same input) overwrites its own
 folder, so nothing is counted twice; the current table takes, per key, the row of the latest
-batch. :func:`compact_upsert_log` folds the log into one snapshot batch so reads stay cheap.
-A *snapshot table* stores a whole result per batch (for example a top ten) and is read from its
+batch. A *snapshot table* stores a whole result per batch (for example a top ten) and is read from its
 latest complete batch.
 """
 
@@ -53,11 +52,3 @@ def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
     log = spark.read.parquet(root)
     last = log.agg(F.max(BATCH)).first()[0]
     return log.where(F.col(BATCH) == F.lit(last)).drop(BATCH)
-
-
-def compact_upsert_log(spark: SparkSession, root: str, keys: Sequence[str], batch_id: int) -> None:
-    """Write the current table as one batch ``batch_id`` (greater than every batch it folds)."""
-    current = read_upsert_log(spark, root, keys)
-    current.write.mode("overwrite").parquet(_batch_path(root, batch_id) + ".compacting")
-    staged = spark.read.parquet(_batch_path(root, batch_id) + ".compacting")
-    staged.write.mode("overwrite").parquet(_batch_path(root, batch_id))

@@ -15,3 +15,33 @@ def top_k(df: DataFrame, score: str, k: int = 10, ties: Sequence[str] = ()) -> D
     them, so no global sort runs and the work does not grow with k times the partitions.
     """
     return df.orderBy(F.desc(score), *[F.asc(c) for c in ties]).limit(k)
+
+
+def top_k_per_group(
+    df: DataFrame,
+    group: str,
+    score: str,
+    ties: Sequence[str],
+    k: int = 10,
+    rank_col: str = "rank",
+    buckets: int = 32,
+) -> DataFrame:
+    """The k best rows of every group (largest ``score``, ties ascending), ranked 1..k.
+
+    Two passes keep any one group's work bounded: rows are first ranked within (group, bucket),
+    the bucket being a hash of the tie columns, and only the best k per bucket survive; the
+    final ranking then sees at most k * ``buckets`` rows per group, however large the group is.
+    """
+    from pyspark.sql import Window
+
+    order = [F.desc(score), *[F.asc(c) for c in ties]]
+    bucket = F.pmod(F.xxhash64(*ties), F.lit(buckets))
+    first = (
+        df.withColumn("_bucket", bucket)
+        .withColumn("_r", F.row_number().over(Window.partitionBy(group, "_bucket").orderBy(*order)))
+        .where(F.col("_r") <= k)
+        .drop("_bucket", "_r")
+    )
+    return first.withColumn(rank_col, F.row_number().over(Window.partitionBy(group).orderBy(*order))).where(
+        F.col(rank_col) <= k
+    )

@@ -65,3 +65,47 @@ def top_mutual_friend_pairs_after_changes(spark: SparkSession, folder: str) -> D
 def hourly_friendship_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Adds and removes per event-time hour, late changes left out (final result)."""
     return c.hourly_activity(c.dedupe_friendship_changes(inputs.friendship_changes(spark, folder)))
+
+
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("version=") and name[len("version="):].isdigit():
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(name[len("version="):]))
+    return sorted(found)
+
+
+def upsert_friendship_changes(
+    spark: SparkSession, state_root: str, changes: DataFrame, initial_pairs: DataFrame
+) -> DataFrame:
+    """Merge a batch of raw changes into the stored pair state and write the next version.
+
+    The stored state keeps, per pair, the latest change stamp (removals included), so a batch
+    applied twice after a restart, or out of order, leaves the same graph: each change takes
+    effect once. The first call starts from ``initial_pairs``. Returns the new state table.
+    """
+    versions = _versions(spark, state_root)
+    if versions:
+        state = spark.read.parquet(f"{state_root}/version={versions[-1]}")
+    else:
+        state = c.pair_state(initial_pairs)
+    nxt = versions[-1] + 1 if versions else 1
+    merged = c.merge_pair_state(state, c.dedupe_friendship_changes(changes))
+    target = f"{state_root}/version={nxt}"
+    merged.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
+def stored_graph(spark: SparkSession, state_root: str, users: DataFrame) -> DataFrame:
+    """The friend lists of the latest stored pair state."""
+    versions = _versions(spark, state_root)
+    state = spark.read.parquet(f"{state_root}/version={versions[-1]}")
+    edges = g.pair_edges(c.state_pairs(state))
+    return g.symmetric_adjacency(users, edges)

@@ -55,3 +55,28 @@ def test_merge_is_idempotent_and_order_free(spark):
     pairs = sorted(tuple(r) for r in c.state_pairs(state).collect())
     assert pairs == [(1, 3)]
     assert sorted(tuple(r) for r in c.state_pairs(replayed).collect()) == pairs
+
+
+def test_stored_upserts_apply_each_change_once(spark):
+    import tempfile
+
+    from amicus.plans.changes import ChangedGraph, stored_graph, upsert_friendship_changes
+
+    path = folder("sf0.01")
+    cg = ChangedGraph(spark, path)
+    feed = inputs_changes(spark, path)
+    first, second = feed.randomSplit([0.5, 0.5], seed=11)
+    root = tempfile.mkdtemp(prefix="amicus-upsert-", dir="/tmp") + "/state"
+    upsert_friendship_changes(spark, root, first, cg.before.pairs)
+    upsert_friendship_changes(spark, root, second, cg.before.pairs)
+    # A restart that replays the second batch changes nothing.
+    upsert_friendship_changes(spark, root, second, cg.before.pairs)
+    got = normalize(spark_rows(stored_graph(spark, root, cg.users)), False)
+    want = normalize(spark_rows(changes.apply_friendship_changes(spark, path)), False)
+    assert got == want
+
+
+def inputs_changes(spark, path):
+    from amicus.plans import inputs
+
+    return inputs.friendship_changes(spark, path)

@@ -51,14 +51,18 @@ def spaces_for_whitespace(col: Column) -> Column:
     return F.translate(col, WHITESPACE_CHARS, " " * len(WHITESPACE_CHARS))
 
 
-# A list with white space already mapped to spaces: ids with optional spaces around them and one
-# optional comma at the very end (nothing after it).
-_SPACED_ID_LIST = r"^ *[0-9]+ *(?:, *[0-9]+ *)*,?$"
+# What a list may not hold, white space already mapped to spaces: another character, two ids with
+# only spaces between them, an empty item, a leading comma, or spaces around nothing. A search for
+# a fault needs no memory of the list, so it takes lists of any length.
+_ID_LIST_FAULT = r"[^0-9, ]|[0-9] +[0-9]|, *,|^ *,|, +$|^ +$"
 
 
 def id_list_is_well_formed(spaced: Column) -> Column:
-    """True for '' or a comma-separated id list (white space mapped to spaces beforehand)."""
-    return (spaced == "") | F.regexp_like(spaced, F.lit(_SPACED_ID_LIST))
+    """True for '' or a comma-separated id list (white space mapped to spaces beforehand).
+
+    Ids may have spaces around them, and one comma may end the list.
+    """
+    return ~F.regexp_like(spaced, F.lit(_ID_LIST_FAULT))
 
 
 def id_list_values(spaced: Column) -> Column:

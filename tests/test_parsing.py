@@ -78,6 +78,12 @@ REVIEW_CASES = [
 ]
 
 
+def test_a_line_with_a_hundred_thousand_friends_is_read(spark):
+    line = "7\t" + ",".join(str(i) for i in range(100_000))
+    row = accepted_adjacency_lines(lines_df(spark, [line])).first()
+    assert row.user_id == 7 and row.friend_ids == list(range(100_000))
+
+
 def test_review_reasons(spark):
     rows = classify_review_lines(lines_df(spark, [c[0] for c in REVIEW_CASES])).collect()
     got = {row.line: row for row in rows}

@@ -27,15 +27,12 @@ def build_session(app_name: str = "amicus", master: str | None = None) -> SparkS
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``), which must be set."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; iterative and streaming jobs need a shared folder"
-        )
-    return folder.rstrip("/")
+    """The folder for intermediate tables, which the driver and all executors can reach.
+
+    That is the cluster's ``spark.checkpoint.dir``, or where none is set a folder in the warehouse.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (folder or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

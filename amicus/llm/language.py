@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from amicus.llm.samples import first_by_hash
+
 UNDETERMINED = "und"
 BUCKETS = 1 << 16
 PIECES = (2, 3, 4)
@@ -197,9 +199,8 @@ def fit_language_model(
     a label or a letter are no examples; repeated texts count once.
     """
     usable = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    order = F.xxhash64(key)
-    rows = usable.select(order.alias("order"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-    rows = {r.text: r for r in rows.orderBy("order", "lang").limit(max_rows).collect() if has_letter(r.text)}
+    found = first_by_hash(usable, key, max_rows).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
+    rows = {r.text: r for r in sorted(found.collect()) if has_letter(r.text)}
     return train_language_model(list(rows), [r.lang for r in rows.values()], **options)
 
 

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from amicus.llm.samples import first_by_hash
 from amicus.session import materialize
 
 SHAPES = 6
@@ -93,8 +94,8 @@ def train_domain_model(texts: list[str], labels: list[str], steps: int = 150, ra
 def fit_domain_model(labelled: DataFrame, key: str = "doc_id", text: str = "text", domain: str = "domain", max_rows: int = 4000) -> DomainModel | None:
     """Train on at most ``max_rows`` labelled rows, the first by hashed key; None without any."""
     usable = labelled.where(F.col(text).isNotNull() & F.col(domain).isNotNull())
-    rows = usable.select(F.xxhash64(key).alias("h"), F.col(text).alias("text"), F.col(domain).alias("domain"))
-    rows = rows.orderBy("h", "domain").limit(max_rows).collect()
+    found = first_by_hash(usable, key, max_rows).select(F.col(text).alias("text"), F.col(domain).alias("domain"))
+    rows = sorted(found.collect())
     return train_domain_model([r.text for r in rows], [r.domain for r in rows]) if rows else None
 
 

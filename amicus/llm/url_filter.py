@@ -13,6 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from amicus.llm.samples import first_by_hash
 from amicus.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -104,10 +105,7 @@ def judge_urls(
         *lexical_features(F.col("url"), F.col("host"), F.col("path")),
     )
     sample = materialize(
-        described.where(F.col("blocked").isNotNull())
-        .orderBy(F.xxhash64("key"), "host", "path")
-        .limit(max_training_rows)
-        .select("blocked", *FEATURES),
+        first_by_hash(described.where(F.col("blocked").isNotNull()), "key", max_training_rows).select("blocked", *FEATURES),
         "labelled-urls",
     )
     seen = sorted(r.blocked for r in sample.select("blocked").distinct().collect())

@@ -10,7 +10,7 @@ a Parquet table, written in key order by Spark's own committer, so that lost tas
 from __future__ import annotations
 
 import hashlib
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from amicus.llm.samples import first_by_hash
+
 BLOCK_BYTES = 4 << 20
 BLOCKS = "part int, block int, dictionary string, width int, keys array<bigint>, tokens array<bigint>, offsets array<bigint>, frames binary"
 _CACHE_WORDS = 600_000
@@ -28,49 +30,73 @@ _encoders: dict[str, WordEncoder] = {}
 class WordEncoder:
     """A tokenizer that remembers the ids of words, as little-endian bytes.
 
-    It suits tokenizers whose pieces never cross a space or line break, which is checked when it
-    is built: then a text's ids are the ids of its words in order.
+    It suits tokenizers whose pieces never cross a space or line break and keep letters apart from
+    the marks after them, which is tried when it is built: then a text's ids are those of its words
+    in order. Other tokenizers encode whole texts.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.kind = f"<u{self.width}"
+        added = "".join(x.content for x in self.tokenizer.get_added_tokens_decoder().values())
+        self.marks = "".join(c for c in ",.;:!?%#&$*" if c not in added)
         self.known: dict[str, bytes] = {"": b""}
-        probe = "One two,\nthree  \n4 'll\n<x> é"
-        whole = self.tokenizer.encode(probe, add_special_tokens=False).ids
-        self.by_word = b"".join(map(self._learn, self._split(probe))) == self._pack(whole)
-
-    def _pack(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.kind).tobytes()
-
-    @staticmethod
-    def _split(text: str) -> list[str]:
-        return text.replace("\n", " ").split(" ")
-
-    def _learn(self, word: str) -> bytes:
-        found = self.known.get(word)
-        if found is not None:
-            return found
-        if len(word) > 1 and word[-1] in ",." and word[-2].isascii() and word[-2].isalnum():
-            found = self._learn(word[:-1]) + self._learn(word[-1])
-        else:
-            found = self._pack(self.tokenizer.encode(word, add_special_tokens=False).ids)
-        if len(word) <= 64:
-            if len(self.known) >= _CACHE_WORDS:
-                self.known = {"": b""}
-            self.known[word] = found
-        return found
+        self.older: dict[str, bytes] = {}
+        self.by_word = True
+        probe = "One two,\nthree###  \n4. don't, 'll\n<x> \u00e9tude! abc abc"
+        self.by_word = self.encode(probe) == self._encode(probe)
+
+    def _encode(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
+
+    def _learn(self, words: list[str]) -> None:
+        """Make all ``words`` known; words of letters alone are encoded together."""
+        if len(self.known) >= _CACHE_WORDS:
+            self.older, self.known = self.known, {"": b""}
+        known, older = self.known, self.older
+        new, marked = set(), []
+        for word in words:
+            if word in known:
+                continue
+            if (found := older.get(word)) is not None:
+                known[word] = found
+                continue
+            stem = word.rstrip(self.marks)
+            if stem and stem != word and (stem[-1].isalpha() or stem[-1] in "0123456789"):
+                marked.append((word, stem, word[len(stem) :]))
+                for part in marked[-1][1:]:
+                    if part not in known:
+                        if (found := older.get(part)) is not None:
+                            known[part] = found
+                        else:
+                            new.add(part)
+            else:
+                new.add(word)
+        plain = [w for w in new if w.isalpha()]
+        if plain:
+            found = self.tokenizer.encode(" ".join(plain), add_special_tokens=False)
+            pieces, ids = found.word_ids, np.array(found.ids, self.kind).tobytes()
+            if pieces and pieces[-1] == len(plain) - 1:
+                starts = np.searchsorted(np.array(pieces), np.arange(len(plain) + 1)) * self.width
+                starts = starts.tolist()
+                known.update(zip(plain, (ids[a:b] for a, b in pairwise(starts)), strict=True))
+                new.difference_update(plain)
+        for word in new:
+            known[word] = self._encode(word)
+        for word, stem, tail in marked:
+            known[word] = known[stem] + known[tail]
 
     def encode(self, text: str) -> bytes:
         """The text's ids, each in ``width`` little-endian bytes."""
         if not self.by_word:
-            return self._pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        words = self._split(text)
+            return self._encode(text)
+        words = text.replace("\n", " ").split(" ")
         try:
             return b"".join(map(self.known.__getitem__, words))
         except KeyError:
-            return b"".join(map(self._learn, words))
+            self._learn(words)
+            return b"".join(map(self.known.__getitem__, words))
 
 
 def encoder(definition: str) -> WordEncoder:
@@ -112,7 +138,7 @@ def write_token_store(
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(key).cast("long").alias("key"), F.coalesce(text, F.lit("")).alias("text"))
-    sample = texts.orderBy(F.xxhash64("key"), "key").limit(sample_rows).select(F.substring("text", 1, 4000))
+    sample = first_by_hash(texts, "key", sample_rows).select(F.substring("text", 1, 4000))
     own = WordEncoder(tokenizer)
     dictionary = train_dictionary([own.encode(r[0]) for r in sample.collect()])
     name = hashlib.sha256(dictionary).hexdigest()

@@ -50,15 +50,11 @@ class WordEncoder:
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
 
-    def _learn(self, words: list[str]) -> None:
-        """Make all ``words`` known; words of letters alone are encoded together."""
-        if len(self.known) >= _CACHE_WORDS:
-            self.older, self.known = self.known, {"": b""}
+    def _learn(self, words: set[str]) -> None:
+        """Make new words known; words of letters alone are encoded together."""
         known, older = self.known, self.older
         new, marked = set(), []
         for word in words:
-            if word in known:
-                continue
             if (found := older.get(word)) is not None:
                 known[word] = found
                 continue
@@ -91,12 +87,13 @@ class WordEncoder:
         """The text's ids, each in ``width`` little-endian bytes."""
         if not self.by_word:
             return self._encode(text)
+        if len(self.known) >= _CACHE_WORDS:
+            self.older, self.known = self.known, {"": b""}
         words = text.replace("\n", " ").split(" ")
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            self._learn(words)
-            return b"".join(map(self.known.__getitem__, words))
+        new = set(words).difference(self.known)
+        if new:
+            self._learn(new)
+        return b"".join(map(self.known.__getitem__, words))
 
 
 def encoder(definition: str) -> WordEncoder:

@@ -143,7 +143,7 @@ def train_language_model(
 
     On those kept back, one temperature is fitted so that probabilities are honest, and the
     rejection threshold is set where at most ``false_rejections`` of the rightly labelled ones
-    would fall below it, and never above one half.
+    would fall below it, and never above a third, which a text in three languages scores at worst.
     """
     names = sorted(set(languages))
     if not names:
@@ -181,7 +181,7 @@ def train_language_model(
     model.temperature = float(grid[int(np.argmin(loss))])
     p = _softmax(scores / model.temperature)
     right = np.sort(p.max(axis=1)[p.argmax(axis=1) == truth])
-    model.threshold = float(min(0.5, right[int(false_rejections * len(right))])) if len(right) else 0.0
+    model.threshold = float(min(1 / 3, right[int(false_rejections * len(right))])) if len(right) else 0.0
     return model
 
 

@@ -133,6 +133,7 @@ def fingerprint_links(distinct: DataFrame, radius: int = 4, tile_rows: int = 1 <
     return (
         dealt.join(F.broadcast(plan), ["ones", "part"])
         .select("cell", "side", "fingerprint")
+        .repartition(cell, "cell")  # a cell is much work for few bytes
         .groupBy("cell")
         .applyInPandas(links, "a bigint, b bigint")
     )

@@ -185,10 +185,15 @@ def reachable(offsets: np.ndarray, successors: np.ndarray) -> np.ndarray:
         marked, step = ahead, step[step]
 
 
+def _splits(files: DataFrame, split_bytes: int) -> int:
+    """How many stretches the files have: as many tasks, however few bytes their rows take."""
+    return files.agg(F.sum(F.ceil(F.col("size") / split_bytes))).first()[0] or 1
+
+
 def record_boundaries(files: DataFrame, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """(file, offset) of every record of ``files`` (file, size), paths relative to ``path``."""
     begins = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(split_bytes).cast("long")))
-    splits = files.select("file", "size", begins.alias("begin")).repartition("file", "begin")
+    splits = files.select("file", "size", begins.alias("begin")).repartition(_splits(files, split_bytes), "file", "begin")
 
     def scan(batches):
         store, folder = fs.FileSystem.from_uri(path)
@@ -230,8 +235,9 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True, split_b
     Length and digest of a response are taken from the payload read, those of a revisit from its
     headers. ``payload`` is null for revisits, and for all records without ``payloads``.
     """
-    boundaries = record_boundaries(spark.read.parquet(f"{path}/files"), path, split_bytes)
-    dealt = boundaries.repartition("file", F.floor(F.col("offset") / split_bytes))
+    files = spark.read.parquet(f"{path}/files")
+    boundaries = record_boundaries(files, path, split_bytes)
+    dealt = boundaries.repartition(_splits(files, split_bytes), "file", F.floor(F.col("offset") / split_bytes))
 
     def read(batches):
         store, folder = fs.FileSystem.from_uri(path)

@@ -7,6 +7,7 @@ from collections import deque
 import numpy as np
 import pytest
 
+from amicus.operators import traversal
 from amicus.plans import graph
 from tests.conftest import folder
 
@@ -118,3 +119,11 @@ def test_label_propagation_labels_are_users_of_the_component(spark, clean_graph)
     got = {r.user_id: r.community_id for r in graph.label_propagation_communities(spark, path).collect()}
     assert set(got) == set(adj)
     assert all(comp[got[u]] == comp[u] for u in adj)
+
+
+def test_cores_of_a_long_path(spark):
+    n = 16
+    edges = [(i, i + 1) for i in range(n)] + [(i + 1, i) for i in range(n)]
+    users = spark.createDataFrame([(i,) for i in range(n + 1)], "user_id bigint")
+    found = traversal.core_numbers(users, spark.createDataFrame(edges, "user_id bigint, friend_id bigint"))
+    assert {r.core for r in found.collect()} == {1}

@@ -63,12 +63,16 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard and slot, with the size and checksum of its text."""
-    docs = _table(spark, folder, "documents")
-    text = F.col("row.text")
-    return sharding.assign_shards(docs.select("doc_id", "text", "source")).select(
+    docs = _table(spark, folder, "documents").select(
+        "doc_id",
+        "source",
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+    )
+    return sharding.assign_shards(docs, text="text_crc32").select(
         "row.doc_id",
-        (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size"),
-        F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"),
+        "row.size",
+        "row.text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         "slot",

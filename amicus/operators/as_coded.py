@@ -25,7 +25,7 @@ from amicus.operators.graph import empty_ids
 
 def coded_lines(classified: DataFrame) -> DataFrame:
     """Accepted lines as (line_key, user_id, items) with the listed ids exactly as written."""
-    keyed = classified.withColumn("line_key", F.xxhash64("line"))
+    keyed = classified.withColumn("line_key", F.unhex(F.md5("line")))
     accepted = rows_where(keyed, F.col("reason").isNull(), ["line_key", "user_id", "friend_ids"])
     return accepted.withColumnRenamed("friend_ids", "items")
 

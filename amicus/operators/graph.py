@@ -26,11 +26,16 @@ def friend_pairs(listed: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def pair_edges(pairs: DataFrame) -> DataFrame:
-    """Both orientations of each pair: the symmetric relation N as (user_id, friend_id)."""
-    return pairs.select(
-        F.col("user_a").alias("user_id"), F.col("user_b").alias("friend_id")
-    ).unionByName(pairs.select(F.col("user_b").alias("user_id"), F.col("user_a").alias("friend_id")))
+def pair_edges(pairs: DataFrame, *others: str) -> DataFrame:
+    """Both orientations of each pair: the symmetric relation N as (user_id, friend_id, *others)."""
+    a, b = F.col("user_a"), F.col("user_b")
+    return _edges_of(pairs, (a, b), (b, a), others=others)
+
+
+def _edges_of(source: DataFrame, *ends, others=()) -> DataFrame:
+    """Several (user_id, friend_id) rows per row, from one pass over ``source``."""
+    rows = [F.struct(u.alias("user_id"), v.alias("friend_id"), *others) for u, v in ends]
+    return source.select(F.inline(F.array(*rows)))
 
 
 def edge_pairs(edges: DataFrame) -> DataFrame:
@@ -45,26 +50,28 @@ def heads(listing: DataFrame) -> DataFrame:
     return listing.select("user_id").distinct()
 
 
-def graph_users(listing: DataFrame, listed: DataFrame) -> DataFrame:
+def graph_users(listing: DataFrame) -> DataFrame:
     """Users of the cleaned graph: heads of accepted lines and every id some list names."""
-    return (
-        listing.select("user_id")
-        .unionByName(listed.select(F.col("friend_id").alias("user_id")))
-        .distinct()
-    )
+    ends = listing.select(F.explode(F.array("user_id", "friend_id")).alias("user_id"))
+    return ends.where(F.col("user_id").isNotNull()).distinct()
 
 
-def lists_from_edges(users: DataFrame, edges: DataFrame) -> DataFrame:
-    """One row per user with its sorted friend array, [] for users without edges."""
-    grouped = edges.groupBy("user_id").agg(F.array_sort(F.collect_list("friend_id")).alias("friends"))
-    return users.join(grouped, "user_id", "left").select(
-        "user_id", F.coalesce("friends", empty_ids()).alias("friends")
-    )
+def both_ends(listing: DataFrame) -> DataFrame:
+    """Every listed friendship seen from both ends; (user_id, NULL) for a line that names nobody else.
+
+    Holds all users and all edges of the cleaned graph, so one pass over the listing gives both.
+    """
+    u, v = F.col("user_id"), F.col("friend_id")
+    other = F.when(v != u, v)
+    return _edges_of(listing, (u, other), (F.coalesce(other, u), F.when(other.isNotNull(), u)))
 
 
-def symmetric_adjacency(users: DataFrame, edges: DataFrame) -> DataFrame:
-    """The cleaned graph: every user with N(u) ascending, [] when nobody is linked to it."""
-    return lists_from_edges(users, edges)
+def symmetric_adjacency(edges: DataFrame) -> DataFrame:
+    """The cleaned graph: every user with N(u) ascending and without repeats, [] when it has no friend.
+
+    ``edges`` holds (user_id, friend_id) from both ends, with NULL for a user without friends.
+    """
+    return edges.groupBy("user_id").agg(F.array_sort(F.collect_set("friend_id")).alias("friends"))
 
 
 def degrees(edges: DataFrame, name: str = "degree") -> DataFrame:

@@ -18,7 +18,8 @@ from amicus.operators.graph import degrees, empty_ids
 from amicus.operators.ranking import top_k
 
 
-def _oriented(pairs: DataFrame, membership: DataFrame) -> DataFrame:
+def shorter_end_first(pairs: DataFrame, membership: DataFrame) -> DataFrame:
+    """Add ``expand_id``, the end with the shorter list, and ``other_id``; pairs with an empty list go."""
     size = degrees(membership, "n")
     a, b = F.col("user_a"), F.col("user_b")
     na = F.coalesce(F.col("na"), F.lit(0))
@@ -29,8 +30,7 @@ def _oriented(pairs: DataFrame, membership: DataFrame) -> DataFrame:
         .join(size.withColumnRenamed("user_id", "user_b").withColumnRenamed("n", "nb"), "user_b", "left")
         .where((na > 0) & (nb > 0))
         .select(
-            "user_a",
-            "user_b",
+            *pairs.columns,
             F.when(a_first, a).otherwise(b).alias("expand_id"),
             F.when(a_first, b).otherwise(a).alias("other_id"),
         )
@@ -39,7 +39,7 @@ def _oriented(pairs: DataFrame, membership: DataFrame) -> DataFrame:
 
 def common_neighbors(pairs: DataFrame, membership: DataFrame) -> DataFrame:
     """(user_a, user_b, common_id): one row per w in both E(user_a) and E(user_b)."""
-    candidates = _oriented(pairs, membership).join(
+    candidates = shorter_end_first(pairs, membership).join(
         membership.select(F.col("user_id").alias("expand_id"), F.col("friend_id").alias("common_id")),
         "expand_id",
     )

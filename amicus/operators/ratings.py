@@ -137,20 +137,19 @@ def top_rated_businesses_as_coded(reviews: DataFrame, businesses: DataFrame, k:
 def unreviewed_businesses(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Recorded businesses that no review names exactly."""
     return dedupe_businesses(businesses).join(
-        reviews.select("business_id"), "business_id", "left_anti"
+        reviews.select("business_id").distinct(), "business_id", "left_anti"
     )
 
 
 def orphan_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Reviews of ids without a record, flagged when a record matches ignoring case."""
-    ids = businesses.select("business_id").distinct()
-    lowered = businesses.select(F.lower("business_id").alias("_key")).distinct().withColumn(
-        "case_only", F.lit(True)
+    spellings = businesses.groupBy(F.lower("business_id").alias("_key")).agg(
+        F.collect_set("business_id").alias("_ids"), F.lit(True).alias("case_only")
     )
     return (
-        reviews.join(ids, "business_id", "left_anti")
-        .withColumn("_key", F.lower("business_id"))
-        .join(lowered, "_key", "left")
+        reviews.withColumn("_key", F.lower("business_id"))
+        .join(spellings, "_key", "left")
+        .where(~F.coalesce(F.array_contains("_ids", F.col("business_id")), F.lit(False)))
         .select(
             "review_id",
             "user_id",
@@ -192,10 +191,8 @@ def locality_business_ratings(
     reviews: DataFrame, businesses: DataFrame, text: str = "palo alto"
 ) -> DataFrame:
     """Per lower-cased matching business id: number and mean of its locality reviews."""
-    per_key = (
-        locality_reviews(reviews, businesses, text)
-        .groupBy(F.lower("business_id").alias("business_key"))
-        .agg(F.count(F.lit(1)).alias("n_reviews"), F.avg("stars").alias("avg_stars"))
+    per_key = reviews.groupBy(F.lower("business_id").alias("business_key")).agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.avg("stars").alias("avg_stars")
     )
     return locality_keys(businesses, text).join(per_key, "business_key", "left").select(
         "business_key",

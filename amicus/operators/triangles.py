@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amicus.operators.graph import degrees, edge_pairs
-from amicus.operators.mutual import common_neighbors, mutual_friend_counts
+from amicus.operators.mutual import common_neighbors, mutual_friend_counts, shorter_end_first
 
 
 def edge_support(edges: DataFrame) -> DataFrame:
@@ -24,8 +24,8 @@ def edge_support(edges: DataFrame) -> DataFrame:
 def triangle_count(edges: DataFrame) -> DataFrame:
     """One row: the number of triangles in the graph."""
     return common_neighbors(edge_pairs(edges), edges).agg(
-        (F.count(F.lit(1)) / 3).cast("bigint").alias("triangles")
-    ).select(F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles"))
+        F.expr("count(1) div 3").alias("triangles")
+    )
 
 
 def triangles_per_user(users: DataFrame, edges: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def triangles_per_user(users: DataFrame, edges: DataFrame) -> DataFrame:
     ends = rows.select(F.col("user_a").alias("user_id")).unionByName(
         rows.select(F.col("user_b").alias("user_id"))
     )
-    per_user = ends.groupBy("user_id").agg((F.count(F.lit(1)) / 2).cast("bigint").alias("t"))
+    per_user = ends.groupBy("user_id").agg(F.expr("count(1) div 2").alias("t"))
     return users.join(per_user, "user_id", "left").select(
         "user_id", F.coalesce("t", F.lit(0)).cast("bigint").alias("triangles")
     )
@@ -87,19 +87,24 @@ def closest_friend(edges: DataFrame) -> DataFrame:
     )
 
 
-def approx_triangle_count(edges: DataFrame, sample_edges: int = 200_000, seed: int = 17) -> DataFrame:
-    """Estimate the triangle count from the exact support of a hash sample of edges.
+def approx_triangle_count(edges: DataFrame, friends_checked: int = 32, seed: int = 17) -> DataFrame:
+    """Estimate the triangle count by checking only a sample of each user's friends.
 
-    Each friendship is kept with probability p = min(1, sample_edges / #friendships); the exact
-    support of the kept edges, scaled by 1/(3p), estimates the total. The sample size, not the
-    graph size, bounds the work, and a graph without triangles always yields 0.
+    For a friendship, the friends of the end with fewer friends are looked up on the other end.
+    Here a user with d friends offers each with probability min(1, friends_checked / d), chosen by
+    hash, and a hit counts d / friends_checked times. A friendship thus costs about
+    ``friends_checked`` lookups however popular its ends, at any size of graph, and a graph
+    without triangles always yields 0.
     """
-    pairs = edge_pairs(edges)
-    n_pairs = pairs.count()
-    p = 1.0 if n_pairs == 0 else min(1.0, sample_edges / n_pairs)
-    u = (F.abs(F.xxhash64("user_a", "user_b", F.lit(seed))) % 1_000_000) / 1_000_000.0
-    sampled = pairs.where(u < F.lit(p))
-    rows = common_neighbors(sampled, edges)
-    return rows.agg((F.count(F.lit(1)) / F.lit(3.0 * p)).alias("triangles_estimate")).select(
-        F.coalesce("triangles_estimate", F.lit(0.0)).cast("double").alias("triangles_estimate")
+    chance = F.least(F.lit(1.0), F.lit(float(friends_checked)) / F.col("degree"))
+    draw = F.xxhash64("user_id", "friend_id", F.lit(seed)) / F.lit(2.0**64) + F.lit(0.5)
+    offered = edges.join(degrees(edges), "user_id").where(draw < chance).select(
+        F.col("user_id").alias("expand_id"), F.col("friend_id").alias("common_id"), (1 / chance).alias("weight")
+    )
+    friends = edges.select(F.col("user_id").alias("other_id"), F.col("friend_id").alias("common_id"))
+    hits = (
+        shorter_end_first(edge_pairs(edges), edges)
+        .join(offered, "expand_id")
+        .join(friends, ["other_id", "common_id"], "left_semi")
     )
+    return hits.agg(F.coalesce(F.sum("weight") / 3, F.lit(0.0)).alias("triangles_estimate"))

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from amicus.operators import changes as c
 from amicus.operators import graph as g
+from amicus.operators import history as h
 from amicus.operators import mutual as m
 from amicus.plans import inputs
+from amicus.session import materialize, scratch_path
+from amicus.sources.versions import latest_version, read_latest, write_version
 
 
 def dedupe_friendship_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,9 +37,25 @@ class ChangedGraph:
 
 
 def apply_friendship_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned graph after every change, as sorted symmetric friend lists."""
+    """The cleaned graph after every change, as sorted symmetric friend lists.
+
+    The changes are merged into a stored pair state, from which the lists are then read.
+    """
+    cg = ChangedGraph(spark, folder)
+    state_root = scratch_path(spark, "friendship-state")
+    upsert_friendship_changes(spark, state_root, inputs.friendship_changes(spark, folder), cg.before.pairs)
+    return stored_graph(spark, state_root, cg.users)
+
+
+def friendship_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every unbroken period of friendship, written as a table: the graph at any moment can be read from it."""
     cg = ChangedGraph(spark, folder)
-    return g.symmetric_adjacency(cg.users, cg.edges)
+    return materialize(h.friendship_periods(cg.before.pairs, cg.changes), "friendship-history")
+
+
+def mutual_friends_when_befriended(spark: SparkSession, folder: str) -> DataFrame:
+    """How many friends two users already shared when they became friends."""
+    return h.mutual_friends_at_start(friendship_history(spark, folder))
 
 
 def degree_change_per_user(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,21 +86,6 @@ def hourly_friendship_activity(spark: SparkSession, folder: str) -> DataFrame:
     return c.hourly_activity(c.dedupe_friendship_changes(inputs.friendship_changes(spark, folder)))
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("version=") and name[len("version="):].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[len("version="):]))
-    return sorted(found)
-
-
 def upsert_friendship_changes(
     spark: SparkSession, state_root: str, changes: DataFrame, initial_pairs: DataFrame
 ) -> DataFrame:
@@ -89,23 +93,15 @@ def upsert_friendship_changes(
 
     The stored state keeps, per pair, the latest change stamp (removals included), so a batch
     applied twice after a restart, or out of order, leaves the same graph: each change takes
-    effect once. The first call starts from ``initial_pairs``. Returns the new state table.
+    effect once. The first call starts from ``initial_pairs``. A version that a crash left
+    unfinished is skipped. Returns the new state table.
     """
-    versions = _versions(spark, state_root)
-    if versions:
-        state = spark.read.parquet(f"{state_root}/version={versions[-1]}")
-    else:
-        state = c.pair_state(initial_pairs)
-    nxt = versions[-1] + 1 if versions else 1
-    merged = c.merge_pair_state(state, c.dedupe_friendship_changes(changes))
-    target = f"{state_root}/version={nxt}"
-    merged.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    stored = latest_version(spark, state_root)
+    state = spark.read.parquet(stored) if stored else c.pair_state(initial_pairs)
+    return write_version(c.merge_pair_state(state, c.dedupe_friendship_changes(changes)), state_root)
 
 
 def stored_graph(spark: SparkSession, state_root: str, users: DataFrame) -> DataFrame:
     """The friend lists of the latest stored pair state."""
-    versions = _versions(spark, state_root)
-    state = spark.read.parquet(f"{state_root}/version={versions[-1]}")
-    edges = g.pair_edges(c.state_pairs(state))
-    return g.symmetric_adjacency(users, edges)
+    edges = g.pair_edges(c.state_pairs(read_latest(spark, state_root)))
+    return g.symmetric_adjacency(edges.unionByName(users.select("user_id", F.lit(None).cast("bigint").alias("friend_id"))))

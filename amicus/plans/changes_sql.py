@@ -80,3 +80,44 @@ FROM clean
 WHERE epoch_us(received_at) - epoch_us(changed_at) <= 7200000000
 GROUP BY 1"""
 )
+
+_PERIOD_CTES = """
+instants AS (
+    SELECT least(user_id, friend_id) AS a, greatest(user_id, friend_id) AS b, changed_at AS moment,
+           arg_max(action, change_id) = 'add' AS friends
+    FROM clean GROUP BY 1, 2, 3
+),
+timeline AS (
+    SELECT *, coalesce(lag(friends) OVER (PARTITION BY a, b ORDER BY moment NULLS FIRST), false) AS before
+    FROM (SELECT * FROM instants UNION ALL SELECT a, b, NULL, true FROM fpairs)
+),
+periods AS (
+    SELECT a AS user_a, b AS user_b, row_number() OVER (PARTITION BY a, b ORDER BY moment NULLS FIRST) AS period,
+           moment AS friends_from,
+           (SELECT min(i.moment) FROM instants i
+            WHERE i.a = t.a AND i.b = t.b AND NOT i.friends AND (t.moment IS NULL OR i.moment > t.moment)) AS friends_until
+    FROM timeline t WHERE friends AND NOT before
+)
+"""
+
+FRIENDSHIP_PERIODS_SQL = with_ctes(ADJACENCY_CTES, _CHANGE_CTES, _PERIOD_CTES, query="SELECT * FROM periods")
+
+MUTUAL_FRIENDS_AT_START_SQL = with_ctes(
+    ADJACENCY_CTES,
+    _CHANGE_CTES,
+    _PERIOD_CTES,
+    query="""
+, spans AS (
+    SELECT user_a AS u, user_b AS v, coalesce(friends_from, '-infinity'::TIMESTAMPTZ) AS since,
+           coalesce(friends_until, 'infinity'::TIMESTAMPTZ) AS until FROM periods
+    UNION ALL
+    SELECT user_b, user_a, coalesce(friends_from, '-infinity'::TIMESTAMPTZ),
+           coalesce(friends_until, 'infinity'::TIMESTAMPTZ) FROM periods
+)
+SELECT p.user_a, p.user_b, p.friends_from AS befriended_at, count(y.v) AS n_mutual
+FROM periods p
+LEFT JOIN spans x ON x.u = p.user_a AND x.since < p.friends_from AND x.until >= p.friends_from
+LEFT JOIN spans y ON y.u = p.user_b AND y.v = x.v AND y.since < p.friends_from AND y.until >= p.friends_from
+WHERE p.friends_from IS NOT NULL
+GROUP BY ALL""",
+)

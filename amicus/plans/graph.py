@@ -21,8 +21,7 @@ def friend_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def symmetric_adjacency(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned graph: every user with its sorted, symmetric friend list."""
-    gr = inputs.Graph.read(spark, folder)
-    return g.symmetric_adjacency(gr.users, gr.edges)
+    return g.symmetric_adjacency(g.both_ends(inputs.Graph.read(spark, folder).listing))
 
 
 def friendless_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,7 +138,7 @@ def closest_friend_per_user(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_triangle_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Triangle count estimated from a bounded edge sample."""
+    """Triangle count estimated from a sample of each user's friends."""
     return t.approx_triangle_count(inputs.Graph.read(spark, folder).edges)
 
 

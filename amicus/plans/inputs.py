@@ -30,7 +30,7 @@ class Graph:
         self.listed = listed_edges(self.listing)
         self.pairs = graph.friend_pairs(self.listed)
         self.edges = graph.pair_edges(self.pairs)
-        self.users = graph.graph_users(self.listing, self.listed)
+        self.users = graph.graph_users(self.listing)
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Graph":

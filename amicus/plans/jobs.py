@@ -1,13 +1,18 @@
 """The four batch jobs from delimited text to tab-separated text, with quarantined bad lines.
 
-Each job reads its inputs with a declared layout, writes the lines it rejects (with reasons) to a
-quarantine folder when one is given, computes its result as one Spark plan and writes it as text:
+Each job reads its inputs with a declared layout, sets aside the lines it rejects (with reasons),
+computes its result as one Spark plan and writes it as text:
 
     mutual-friends         ADJACENCY OUT [--quarantine Q]          'a,b<TAB>[m1, m2]', refuses existing OUT
     mutual-friend-counts   ADJACENCY OUT [--quarantine Q]          'a,b<TAB>count', rank order, replaces OUT
     top-businesses         REVIEWS BUSINESSES OUT [--quarantine Q] 'id<TAB>address<TAB>categories<TAB>mean'
+                           with --as-coded the rows that the original job really printed
     user-ratings           REVIEWS OUT BUSINESSES [--quarantine Q] 'user<TAB>mean', refuses existing OUT
 
+Rejected lines go to Q, or to ``OUT_rejected`` where none is given: a folder for each input table, in
+which every run writes a version of its own and :func:`rejected_lines` reads the newest. A job that
+refuses an existing OUT does so before it writes anything.
+
 Run as ``python -m amicus.plans.jobs <job> <paths...>``.
 """
 
@@ -34,35 +39,48 @@ from amicus.sources import (
 )
 from amicus.sources.businesses import BUSINESS_COLUMNS
 from amicus.sources.reviews import REVIEW_COLUMNS
+from amicus.sources.versions import folder_exists, read_latest, write_version
 
 REFUSE = "errorifexists"
 REPLACE = "overwrite"
 
 
-def _quarantine(classified: DataFrame, path: str | None, name: str) -> None:
-    if path:
-        rejected = rows_where(classified, F.col("reason").isNotNull(), ["line", "reason"])
-        rejected.write.mode("append").parquet(f"{path.rstrip('/')}/{name}")
+def _quarantine(classified: DataFrame, path: str, name: str) -> None:
+    rejected = rows_where(classified, F.col("reason").isNotNull(), ["line", "reason"])
+    write_version(rejected, f"{path.rstrip('/')}/{name}")
+
+
+def rejected_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Lines of the input table ``name`` that the last run rejected, with their reasons."""
+    return read_latest(spark, f"{path.rstrip('/')}/{name}")
+
+
+def _beside(output_path: str) -> str:
+    return f"{output_path.rstrip('/')}_rejected"
+
+
+def _refuse_existing(spark: SparkSession, output_path: str) -> None:
+    if folder_exists(spark, output_path):
+        raise FileExistsError(f"the output folder {output_path} exists already")
 
 
 def _accepted(classified: DataFrame, columns) -> DataFrame:
     return rows_where(classified, F.col("reason").isNull(), columns)
 
 
-def _adjacency(spark: SparkSession, path: str, quarantine: str | None):
+def _adjacency(spark: SparkSession, path: str, quarantine: str) -> DataFrame:
     classified = classify_adjacency_lines(read_text_lines(spark, path))
     _quarantine(classified, quarantine, "adjacency_lines")
-    accepted = _accepted(classified, ["user_id", "friend_ids"])
-    return listed_edges(listing(accepted))
+    return _accepted(classified, ["user_id", "friend_ids"])
 
 
-def _reviews(spark: SparkSession, path: str, quarantine: str | None) -> DataFrame:
+def _reviews(spark: SparkSession, path: str, quarantine: str) -> DataFrame:
     classified = classify_review_lines(read_text_lines(spark, path))
     _quarantine(classified, quarantine, "review_lines")
     return _accepted(classified, REVIEW_COLUMNS)
 
 
-def _businesses(spark: SparkSession, path: str, quarantine: str | None) -> DataFrame:
+def _businesses(spark: SparkSession, path: str, quarantine: str) -> DataFrame:
     classified = classify_business_lines(read_text_lines(spark, path))
     _quarantine(classified, quarantine, "business_lines")
     return _accepted(classified, BUSINESS_COLUMNS)
@@ -77,9 +95,8 @@ def mutual_friends_job(
     pairs=FIXED_PAIRS,
 ) -> DataFrame:
     """Mutual friends of fixed pairs; refuses to overwrite an existing output folder."""
-    classified = classify_adjacency_lines(read_text_lines(spark, adjacency_path))
-    _quarantine(classified, quarantine, "adjacency_lines")
-    accepted = _accepted(classified, ["user_id", "friend_ids"])
+    _refuse_existing(spark, output_path)
+    accepted = _adjacency(spark, adjacency_path, quarantine or _beside(output_path))
     result = m.mutual_friends_of(accepted, fixed_pairs_frame(spark, pairs), bounded=True)
     write_tab_separated(result.select(_pair_key(), "mutual"), output_path, REFUSE)
     return result
@@ -89,7 +106,7 @@ def mutual_friend_counts_job(
     spark: SparkSession, adjacency_path: str, output_path: str, quarantine: str | None = None, k: int = 10
 ) -> DataFrame:
     """The k friendships with the most mutual friends, written in rank order, replacing output."""
-    listed = _adjacency(spark, adjacency_path, quarantine)
+    listed = listed_edges(listing(_adjacency(spark, adjacency_path, quarantine or _beside(output_path))))
     result = m.top_pairs(m.mutual_friend_counts(friend_pairs(listed), listed), k)
     write_tab_separated(result.select(_pair_key(), "n_mutual"), output_path, REPLACE, single_file=True)
     return result
@@ -97,12 +114,16 @@ def mutual_friend_counts_job(
 
 def top_businesses_job(
     spark: SparkSession, reviews_path: str, businesses_path: str, output_path: str,
-    quarantine: str | None = None, k: int = 10,
+    quarantine: str | None = None, k: int = 10, as_coded: bool = False,
 ) -> DataFrame:
-    """The k best-rated businesses with details, written in rank order, replacing output."""
-    reviews = _reviews(spark, reviews_path, quarantine)
-    businesses = _businesses(spark, businesses_path, quarantine)
-    result = r.top_rated_businesses(reviews, businesses, k)
+    """The k best-rated businesses with details, written in order, replacing output.
+
+    ``as_coded`` gives what the original job printed: representatives of distinct means, by id.
+    """
+    reviews = _reviews(spark, reviews_path, quarantine or _beside(output_path))
+    businesses = _businesses(spark, businesses_path, quarantine or _beside(output_path))
+    ranked = r.top_rated_businesses_as_coded if as_coded else r.top_rated_businesses
+    result = ranked(reviews, businesses, k)
     write_tab_separated(result, output_path, REPLACE, single_file=True)
     return result
 
@@ -112,8 +133,9 @@ def user_ratings_job(
     quarantine: str | None = None, locality: str = "palo alto",
 ) -> DataFrame:
     """Each user's mean over the locality's businesses; refuses an existing output folder."""
-    reviews = _reviews(spark, reviews_path, quarantine)
-    businesses = _businesses(spark, businesses_path, quarantine)
+    _refuse_existing(spark, output_path)
+    reviews = _reviews(spark, reviews_path, quarantine or _beside(output_path))
+    businesses = _businesses(spark, businesses_path, quarantine or _beside(output_path))
     result = r.user_ratings_in_locality(reviews, businesses, locality)
     write_tab_separated(result, output_path, REFUSE)
     return result
@@ -135,6 +157,8 @@ def main(argv=None) -> None:
         for a in args:
             p.add_argument(a)
         p.add_argument("--quarantine", default=None, help="folder for rejected lines")
+        if name == "top-businesses":
+            p.add_argument("--as-coded", action="store_true", help="the rows of the original job")
     ns = parser.parse_args(argv)
     spark = build_session(f"amicus-{ns.job}")
     if ns.job == "mutual-friends":
@@ -142,7 +166,7 @@ def main(argv=None) -> None:
     elif ns.job == "mutual-friend-counts":
         mutual_friend_counts_job(spark, ns.adjacency, ns.output, ns.quarantine)
     elif ns.job == "top-businesses":
-        top_businesses_job(spark, ns.reviews, ns.businesses, ns.output, ns.quarantine)
+        top_businesses_job(spark, ns.reviews, ns.businesses, ns.output, ns.quarantine, as_coded=ns.as_coded)
     else:
         user_ratings_job(spark, ns.reviews, ns.output, ns.businesses, ns.quarantine)
 

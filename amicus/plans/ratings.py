@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from amicus.operators import fair_ratings
 from amicus.operators import ratings as r
 from amicus.operators import reviews as rv
 from amicus.plans import inputs
@@ -100,6 +101,11 @@ def user_ratings_in_locality(spark: SparkSession, folder: str) -> DataFrame:
     return r.user_ratings_in_locality(*_both(spark, folder), LOCALITY)
 
 
+def reviewer_adjusted_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Business ratings corrected for harsh and generous reviewers, few reviews drawn to the mean."""
+    return fair_ratings.reviewer_adjusted_ratings(inputs.reviews(spark, folder))
+
+
 def duplicate_review_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Review lines stored more than once."""
     return rv.duplicate_review_lines(inputs.review_lines(spark, folder))

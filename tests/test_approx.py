@@ -20,7 +20,7 @@ def test_distinct_reviewers_within_five_percent(spark, scale):
     assert worst <= 0.05
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1", "odd"])
 def test_triangle_estimate_within_five_percent(spark, scale):
     path = folder(scale)
     exact = graph.triangle_count(spark, path).first()[0]
@@ -36,7 +36,7 @@ def test_triangle_estimate_with_a_small_sample(spark):
     path = folder("sf0.01")
     edges = inputs.Graph.read(spark, path).edges
     exact = graph.triangle_count(spark, path).first()[0]
-    est = approx_triangle_count(edges, sample_edges=15000).first()[0]
+    est = approx_triangle_count(edges, friends_checked=8).first()[0]
     assert abs(est - exact) <= 0.05 * exact
 
 

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from amicus.operators import changes as c
+from amicus.operators import history as h
 from amicus.plans import changes, changes_sql
 from tests.conftest import duck, duck_rows, folder, normalize, spark_rows
 
@@ -14,6 +15,8 @@ CASES = [
     (changes.dedupe_friendship_changes, changes_sql.CLEAN_FRIENDSHIP_CHANGES_SQL, False),
     (changes.late_friendship_changes, changes_sql.LATE_FRIENDSHIP_CHANGES_SQL, False),
     (changes.apply_friendship_changes, changes_sql.GRAPH_AFTER_CHANGES_SQL, False),
+    (changes.friendship_history, changes_sql.FRIENDSHIP_PERIODS_SQL, False),
+    (changes.mutual_friends_when_befriended, changes_sql.MUTUAL_FRIENDS_AT_START_SQL, False),
     (changes.degree_change_per_user, changes_sql.DEGREE_CHANGES_SQL, False),
     (changes.top_mutual_friend_pairs_after_changes, changes_sql.TOP_PAIRS_AFTER_CHANGES_SQL, True),
     (changes.hourly_friendship_activity, changes_sql.HOURLY_FRIENDSHIP_ACTIVITY_SQL, False),
@@ -76,6 +79,35 @@ def test_stored_upserts_apply_each_change_once(spark):
     assert got == want
 
 
+def test_upserts_go_on_after_a_crash_during_a_write(spark, tmp_path):
+    schema = "change_id bigint, user_id bigint, friend_id bigint, action string, changed_at timestamp, received_at timestamp"
+    start = spark.createDataFrame([(1, 2)], "user_a bigint, user_b bigint")
+    root = str(tmp_path / "state")
+    changes.upsert_friendship_changes(spark, root, spark.createDataFrame([_change(1, 2, 3, "add", 1)], schema), start)
+    # What a job leaves that dies while it writes: a part of the next version, and no mark of success.
+    (tmp_path / "state" / "version=2").mkdir()
+    (tmp_path / "state" / "version=2" / "part-0").write_text("")
+    changes.upsert_friendship_changes(spark, root, spark.createDataFrame([_change(2, 1, 2, "remove", 2)], schema), start)
+    users = spark.createDataFrame([(1,), (2,), (3,)], "user_id bigint")
+    got = {r.user_id: r.friends for r in changes.stored_graph(spark, root, users).collect()}
+    assert got == {1: [], 2: [3], 3: [2]}
+
+
+def test_periods_of_one_pair(spark):
+    schema = "change_id bigint, user_id bigint, friend_id bigint, action string, changed_at timestamp, received_at timestamp"
+    feed = [
+        _change(1, 1, 2, "add", 1),  # friends already
+        _change(2, 2, 1, "remove", 2),
+        _change(3, 1, 2, "remove", 3),
+        _change(5, 1, 2, "add", 4),
+        _change(4, 1, 2, "remove", 4),  # the same instant: the greater id counts
+    ]
+    pairs = spark.createDataFrame([(1, 2)], "user_a bigint, user_b bigint")
+    got = h.friendship_periods(pairs, spark.createDataFrame(feed, schema)).collect()
+    at = lambda minute: dt.datetime(2026, 3, 1, 0, minute)
+    assert sorted((r.period, r.friends_from, r.friends_until) for r in got) == [(1, None, at(2)), (2, at(4), None)]
+
+
 def inputs_changes(spark, path):
     from amicus.plans import inputs
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,7 +42,9 @@ def test_mutual_friend_counts_job_writes_rank_order(spark, text_inputs):
     # Replacing earlier output is allowed for this job.
     jobs.mutual_friend_counts_job(spark, f"{root}/adjacency_lines", out)
     assert _lines(out) == want
-    rejected = spark.read.parquet(f"{root}/q1/adjacency_lines")
+    # A rerun sets the same lines aside again, and readers see them once.
+    jobs.mutual_friend_counts_job(spark, f"{root}/adjacency_lines", out, quarantine=f"{root}/q1")
+    rejected = jobs.rejected_lines(spark, f"{root}/q1", "adjacency_lines")
     from amicus.plans import loading
 
     assert normalize(spark_rows(rejected), False) == normalize(
@@ -56,8 +59,11 @@ def test_mutual_friends_job_refuses_existing_output(spark, text_inputs):
     rows = graph.mutual_friends_for_pairs(spark, src).collect()
     want = sorted(f"{r.user_a},{r.user_b}\t[{', '.join(str(x) for x in r.mutual)}]" for r in rows)
     assert sorted(_lines(out)) == want
-    with pytest.raises(Exception):
+    assert jobs.rejected_lines(spark, f"{out}_rejected", "adjacency_lines").count() > 0
+    before = sorted(str(p) for p in Path(root).rglob("*"))
+    with pytest.raises(FileExistsError):
         jobs.mutual_friends_job(spark, f"{root}/adjacency_lines", out)
+    assert sorted(str(p) for p in Path(root).rglob("*")) == before
 
 
 def test_top_businesses_job(spark, text_inputs):
@@ -81,8 +87,18 @@ def test_user_ratings_job(spark, text_inputs):
     want = {r.user_id: r.avg_stars for r in ratings.user_ratings_in_locality(spark, src).collect()}
     got = dict((line.split("\t")[0], float(line.split("\t")[1])) for line in _lines(out))
     assert got == want
-    with pytest.raises(Exception):
+    before = sorted(str(p) for p in Path(root).rglob("*"))
+    with pytest.raises(FileExistsError):
         jobs.user_ratings_job(spark, f"{root}/review_lines", out, f"{root}/business_lines")
+    assert sorted(str(p) for p in Path(root).rglob("*")) == before
+
+
+def test_top_businesses_job_as_coded(spark, text_inputs):
+    root, src = text_inputs
+    out = f"{root}/coded"
+    jobs.top_businesses_job(spark, f"{root}/review_lines", f"{root}/business_lines", out, as_coded=True)
+    want = ratings.top_rated_businesses_as_coded(spark, src).collect()
+    assert [line.split("\t")[0] for line in _lines(out)] == [r.business_id for r in want]
 
 
 def test_round_trip_of_awkward_values(spark):

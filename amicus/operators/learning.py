@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amicus.session import RoundTables
@@ -118,56 +118,81 @@ def rmse_report(predictions: DataFrame, train: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- link prediction
 
-LINK_FEATURES = ["n_mutual", "jaccard", "log_degree_min", "log_degree_max", "were_friends"]
+LINK_FEATURES = ["log_mutual", "jaccard", "log_degree_min", "log_degree_max"]
 
 
-def link_examples(pairs_before: DataFrame, edges_before: DataFrame, changes: DataFrame) -> DataFrame:
-    """One example per pair touched by clean changes: graph features before, label after.
+def stranger_pairs(users: DataFrame) -> DataFrame:
+    """About one random pair of different users per user, smaller id first.
 
-    Label 1 when the pair's latest change is an add. Features come from the starting graph:
-    common friends (via the lower-degree end), Jaccard overlap, both degrees and whether the pair
-    were already friends.
+    Every user draws one slot as a left end and one as a right end, out of as many slots as there
+    are users; ends that share a slot meet. So no pair is likelier than another, and no step lists
+    more than a few pairs a slot.
+    """
+    slots = F.lit(max(users.count(), 1))
+    left = users.select(F.col("user_id").alias("x"), F.pmod(F.xxhash64("user_id", F.lit(1)), slots).alias("slot"))
+    right = users.select(F.col("user_id").alias("y"), F.pmod(F.xxhash64("user_id", F.lit(2)), slots).alias("slot"))
+    return (
+        left.join(right, "slot")
+        .where("x <> y")
+        .select(F.least("x", "y").alias("user_a"), F.greatest("x", "y").alias("user_b"))
+        .distinct()
+    )
+
+
+def link_examples(
+    users: DataFrame, pairs_before: DataFrame, edges_before: DataFrame, changes: DataFrame
+) -> DataFrame:
+    """Pairs who were not friends at first, with features of the graph then and what became of them.
+
+    Label 1: the changes made them friends. Label 0: the changes left them apart, or they are
+    random strangers whom no change names. Features are common friends (found through the end with
+    fewer friends), the Jaccard overlap and both degrees.
     """
     from amicus.operators.changes import change_state
     from amicus.operators.graph import degrees
     from amicus.operators.mutual import mutual_friend_counts
 
-    touched = change_state(changes).select("user_a", "user_b", F.col("is_friend").cast("double").alias("label"))
-    common = mutual_friend_counts(touched.select("user_a", "user_b"), edges_before)
+    changed = change_state(changes).select("user_a", "user_b", F.col("is_friend").cast("double").alias("label"))
+    untouched = stranger_pairs(users).join(changed, ["user_a", "user_b"], "left_anti")
+    pairs = changed.unionByName(untouched.withColumn("label", F.lit(0.0))).join(
+        pairs_before, ["user_a", "user_b"], "left_anti"
+    )
+    common = mutual_friend_counts(pairs.select("user_a", "user_b"), edges_before)
     deg = degrees(edges_before)
     da = F.coalesce(F.col("da"), F.lit(0))
     db = F.coalesce(F.col("db"), F.lit(0))
-    friends = pairs_before.withColumn("were", F.lit(1.0))
+    either = da + db - F.col("n_mutual")
     return (
-        touched.join(common, ["user_a", "user_b"])
+        pairs.join(common, ["user_a", "user_b"])
         .join(deg.withColumnRenamed("user_id", "user_a").withColumnRenamed("degree", "da"), "user_a", "left")
         .join(deg.withColumnRenamed("user_id", "user_b").withColumnRenamed("degree", "db"), "user_b", "left")
-        .join(friends, ["user_a", "user_b"], "left")
         .select(
             "user_a",
             "user_b",
             "label",
-            F.col("n_mutual").cast("double").alias("n_mutual"),
-            F.when(da + db - F.col("n_mutual") > 0, F.col("n_mutual") / (da + db - F.col("n_mutual")))
-            .otherwise(0.0)
-            .alias("jaccard"),
+            "n_mutual",
+            F.log1p("n_mutual").alias("log_mutual"),
+            F.when(either > 0, F.col("n_mutual") / either).otherwise(0.0).alias("jaccard"),
             F.log1p(F.least(da, db)).alias("log_degree_min"),
             F.log1p(F.greatest(da, db)).alias("log_degree_max"),
-            F.coalesce("were", F.lit(0.0)).alias("were_friends"),
         )
     )
 
 
-def fit_link_model(examples: DataFrame, seed: int = 7):
-    """Logistic regression on the pair features; pairs split 80/20 by a hash of the pair."""
+def is_held_out_pair(seed: int = 7) -> Column:
+    """Whether a pair is among the fifth, chosen by hash, that only measures the model."""
+    return F.pmod(F.xxhash64("user_a", "user_b", F.lit(seed)), F.lit(10)) >= 8
+
+
+def fit_link_model(examples: DataFrame):
+    """Logistic regression on the pair features, with its AUC on the held-out pairs."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from pyspark.ml.feature import VectorAssembler
 
-    bucket = F.abs(F.xxhash64("user_a", "user_b", F.lit(seed))) % 10
-    train = examples.where(bucket < 8)
-    test = examples.where(bucket >= 8)
+    train = examples.where(~is_held_out_pair())
+    test = examples.where(is_held_out_pair())
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=LINK_FEATURES, outputCol="features"),

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from amicus.session import materialize
+
 
 def top_k(df: DataFrame, score: str, k: int = 10, ties: Sequence[str] = ()) -> DataFrame:
     """The k rows with the largest ``score``, ties broken by ascending ``ties``, in that order.
@@ -32,8 +34,6 @@ def top_k_per_group(
     the bucket being a hash of the tie columns, and only the best k per bucket survive; the
     final ranking then sees at most k * ``buckets`` rows per group, however large the group is.
     """
-    from pyspark.sql import Window
-
     order = [F.desc(score), *[F.asc(c) for c in ties]]
     bucket = F.pmod(F.xxhash64(*ties), F.lit(buckets))
     first = (
@@ -45,3 +45,67 @@ def top_k_per_group(
     return first.withColumn(rank_col, F.row_number().over(Window.partitionBy(group).orderBy(*order))).where(
         F.col(rank_col) <= k
     )
+
+
+def with_position(df: DataFrame, *order, name: str = "position") -> DataFrame:
+    """``df`` written in a total order, each row with its place in it from 0.
+
+    Rows are sorted by ranges and numbered within each; only the sizes of the ranges are added up
+    in one place.
+    """
+    placed = materialize(df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()), "positions")
+    part = F.shiftright("_at", 33)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    sizes = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    firsts = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
+    inside = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    return (
+        placed.withColumn("_part", part)
+        .join(firsts, "_part")
+        .select(*df.columns, (F.col("_first") + inside).alias(name))
+    )
+
+
+def best_unseen(
+    seen: DataFrame, scored: DataFrame, user: str, item: str, k: int = 10, block: int = 1024
+) -> DataFrame:
+    """(user, rank, item): for every user in ``seen`` the k best items they have not seen.
+
+    ``scored`` is (item, score), one row per item; ties go to the smaller item. Every item has a
+    place in the order of scores, so a user's answer is the first k places missing from their own.
+    Those are found block by block: a user's seen places are gathered per block of the order, and
+    only blocks that hold one of the first k gaps are looked into. No user is compared with all
+    items, and one who has seen a large part of them takes no more than a row per block.
+    """
+    block = max(block, k)
+    placed = materialize(with_position(scored, F.desc("score"), F.asc(item)).select(item, "position"), "places")
+    total = F.lit(placed.count())
+    at = F.floor(F.col("position") / block)
+    none = F.lit(None).cast("bigint")
+    # The first block of all, the item's own, and the one after it: a gap always starts in one of these.
+    looked = F.array(
+        F.struct(F.lit(0).cast("bigint").alias("block"), none.alias("place")),
+        F.struct(at.alias("block"), F.col("position").alias("place")),
+        F.struct((at + 1).alias("block"), none.alias("place")),
+    )
+    blocks = (
+        seen.select(user, item).distinct()
+        .join(placed, item, "left")
+        .select(user, F.inline(looked))
+        .where(F.col("block") * block < total)
+        .groupBy(user, "block")
+        .agg(F.collect_set("place").alias("places"))
+    )
+    earlier = Window.partitionBy(user).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.col("block") * block
+    gaps = start - F.coalesce(F.sum(F.size("places")).over(earlier), F.lit(0))
+    every = F.sequence(start, F.least(start + block, total) - 1)
+    return (
+        blocks.withColumn("gaps", gaps)
+        .where(F.col("gaps") < k)
+        .select(user, "gaps", F.posexplode(F.slice(F.array_except(every, "places"), 1, k)).alias("nth", "position"))
+        .select(user, (F.col("gaps") + F.col("nth") + 1).cast("int").alias("rank"), "position")
+        .where(F.col("rank") <= k)
+        .join(placed, "position")
+        .select(user, "rank", item)
+    )

@@ -1,4 +1,4 @@
-"""Learning queries: rating prediction on held-out reviews and friendship link prediction."""
+"""Learning queries: rating prediction, recommended businesses and friendship link prediction."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amicus.operators import learning as lr
+from amicus.operators.ranking import best_unseen
 from amicus.plans import inputs
 from amicus.plans.changes import ChangedGraph
+from amicus.plans.ratings import dedupe_businesses
 from amicus.session import materialize, scratch_path
 
 
@@ -29,21 +31,39 @@ def rating_model_report(spark: SparkSession, folder: str) -> DataFrame:
     return lr.rmse_report(predictions, train)
 
 
+def business_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten businesses for every reviewer: the best by the rating model that they have not reviewed.
+
+    The model and the reviewers' histories come from the training reviews alone, so that the
+    held-out ones can judge the result.
+    """
+    train = materialize(lr.training(inputs.reviews(spark, folder)), "training-reviews")
+    listed = dedupe_businesses(spark, folder).select("business_id")
+    offsets = lr.fit_bias_model(train).business_bias
+    scored = listed.join(offsets, "business_id", "left").select(
+        "business_id", F.coalesce("b_business", F.lit(0.0)).alias("score")
+    )
+    return best_unseen(train.select("user_id", "business_id"), scored, "user_id", "business_id", k=10)
+
+
 def friendship_link_prediction(spark: SparkSession, folder: str) -> DataFrame:
-    """Probability that each pair touched by the change feed ends as friends, with its label.
+    """Probability that two users who are not friends become friends, and whether they did.
 
-    The model is fitted on 80% of the pairs and saved under the shared folder; rows carry the
-    held-out flag so the 20% evaluation split can be read back.
+    Covers the strangers whom the change feed names and about as many random ones as there are
+    users. The model is fitted on 80% of the pairs and saved under the shared folder; rows carry
+    the held-out flag so the other 20% can judge it.
     """
     cg = ChangedGraph(spark, folder)
-    examples = materialize(lr.link_examples(cg.before.pairs, cg.before.edges, cg.changes), "link-examples")
+    users = materialize(cg.before.users, "link-users")
+    examples = materialize(
+        lr.link_examples(users, cg.before.pairs, cg.before.edges, cg.changes), "link-examples"
+    )
     model, _ = lr.fit_link_model(examples)
     model.write().overwrite().save(scratch_path(spark, "link-model"))
-    bucket = F.abs(F.xxhash64("user_a", "user_b", F.lit(7))) % 10
     return model.transform(examples).select(
         "user_a",
         "user_b",
         F.col("label").cast("bigint").alias("became_friends"),
         vector_to_array("probability")[1].alias("probability"),
-        (bucket >= 8).alias("held_out"),
+        lr.is_held_out_pair().alias("held_out"),
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from amicus.operators.ranking import top_k, top_k_per_group
+from amicus.operators.ranking import best_unseen, top_k, top_k_per_group
 
 
 def test_top_k_per_group_matches_sorting(spark):
@@ -26,3 +26,19 @@ def test_top_k_per_group_matches_sorting(spark):
 def test_top_k_order_and_ties(spark):
     df = spark.createDataFrame([(3, 5), (1, 5), (2, 7), (4, 1)], "id long, score long")
     assert [tuple(r) for r in top_k(df, "score", 3, ["id"]).collect()] == [(2, 7), (1, 5), (3, 5)]
+
+
+def test_best_unseen_in_small_blocks(spark):
+    """Items seen in runs and gaps across blocks, unknown items, and one user who has seen everything."""
+    rng = random.Random(3)
+    items = [(f"i{n:02d}", float(rng.randint(0, 5))) for n in range(37)]
+    names = [i for i, _ in sorted(items, key=lambda x: (-x[1], x[0]))]
+    seen = {u: set(rng.sample(names, u)) for u in range(1, 36)}
+    seen |= {100: set(names), 101: set(names[:20]), 102: {"unknown"}, 103: set(names[:3] + names[4:12])}
+    rows = [(u, i) for u, some in seen.items() for i in some] * 2
+    got = best_unseen(
+        spark.createDataFrame(rows, "u int, i string"), spark.createDataFrame(items, "i string, score double"), "u", "i", k=3, block=4
+    )
+    want = {(u, n + 1, i) for u, some in seen.items() for n, i in enumerate([x for x in names if x not in some][:3])}
+    found = [tuple(r) for r in got.collect()]
+    assert len(found) == len(want) and set(found) == want

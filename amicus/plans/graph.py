@@ -9,6 +9,7 @@ from amicus.operators import graph as g
 from amicus.operators import mutual as m
 from amicus.operators import triangles as t
 from amicus.plans import inputs
+from amicus.session import materialize
 
 # The five pairs the original mutual-friends job reports.
 FIXED_PAIRS = [(0, 4), (20, 22939), (1, 29826), (6222, 19272), (28041, 28056)]
@@ -253,3 +254,14 @@ def friend_recommendations(spark: SparkSession, folder: str) -> DataFrame:
         F.col("n").alias("n_mutual"),
         "rank",
     )
+
+
+def similar_users_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Users, friends or not, whose friend sets overlap by 0.6 or more, newcomers included.
+
+    Their lists come in a table of their own; both tables together are one graph.
+    """
+    from amicus.operators import similar
+
+    lines = inputs.adjacency_lines(spark, folder).unionByName(inputs.signup_lines(spark, folder))
+    return similar.similar_users(materialize(inputs.Graph(lines).edges, "edges"))

@@ -11,6 +11,7 @@ from amicus.sources import (
     FRIENDSHIP_CHANGES,
     PAIR_REQUESTS,
     REVIEW_LINES,
+    SIGNUP_LINES,
     accepted_adjacency_lines,
     listed_edges,
     listing,
@@ -41,6 +42,10 @@ def adjacency_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, ADJACENCY_LINES)
 
 
+def signup_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, SIGNUP_LINES)
+
+
 def review_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, REVIEW_LINES)
 

@@ -18,6 +18,7 @@ from amicus.sources.tables import (
     FRIENDSHIP_CHANGES,
     PAIR_REQUESTS,
     REVIEW_LINES,
+    SIGNUP_LINES,
     read_table,
     read_text_lines,
 )
@@ -28,6 +29,7 @@ __all__ = [
     "FRIENDSHIP_CHANGES",
     "PAIR_REQUESTS",
     "REVIEW_LINES",
+    "SIGNUP_LINES",
     "accepted_adjacency_lines",
     "adjacency_line_errors",
     "business_line_errors",

@@ -36,6 +36,7 @@ REVIEW_LINES = "review_lines"
 BUSINESS_LINES = "business_lines"
 FRIENDSHIP_CHANGES = "friendship_changes"
 PAIR_REQUESTS = "pair_requests"
+SIGNUP_LINES = "signup_lines"
 
 SCHEMAS = {
     ADJACENCY_LINES: LINE_SCHEMA,
@@ -43,6 +44,7 @@ SCHEMAS = {
     BUSINESS_LINES: LINE_SCHEMA,
     FRIENDSHIP_CHANGES: FRIENDSHIP_CHANGE_SCHEMA,
     PAIR_REQUESTS: PAIR_REQUEST_SCHEMA,
+    SIGNUP_LINES: LINE_SCHEMA,
 }
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import deque
+from collections import Counter, deque
 
 import numpy as np
 import pytest
@@ -113,12 +113,27 @@ def test_k_core_numbers(spark, clean_graph):
     assert got == _cores(adj)
 
 
-def test_label_propagation_labels_are_users_of_the_component(spark, clean_graph):
+def test_label_propagation_ends_when_nobody_wants_to_change(spark, clean_graph):
     path, adj = clean_graph
     comp = _components(adj)
     got = {r.user_id: r.community_id for r in graph.label_propagation_communities(spark, path).collect()}
     assert set(got) == set(adj)
     assert all(comp[got[u]] == comp[u] for u in adj)
+    for user, friends in adj.items():
+        labels = Counter(got[f] for f in friends)
+        assert labels[got[user]] == max(labels.values(), default=0)
+
+
+def test_label_propagation_finds_planted_communities(spark):
+    """Twelve cliques of nine users in a ring, neighbours joined by one friendship, and one loner."""
+    pairs = [(9 * c + i, 9 * c + j) for c in range(12) for i in range(9) for j in range(i)]
+    pairs += [(9 * c, 9 * ((c + 1) % 12) + 1) for c in range(12)]
+    edges = spark.createDataFrame(pairs + [(b, a) for a, b in pairs], "user_id bigint, friend_id bigint")
+    users = spark.createDataFrame([(u,) for u in range(109)], "user_id bigint")
+    found = {r.user_id: r.community_id for r in traversal.label_propagation(users, edges).collect()}
+    for clique in range(12):
+        assert len({found[9 * clique + i] for i in range(9)}) == 1
+    assert len(set(found.values())) == 13 and found[108] == 108
 
 
 def test_cores_of_a_long_path(spark):

@@ -3,10 +3,12 @@
 A softmax classifier, learned from a labelled table, gives every document a probability for each
 domain. A document's tokens then count towards all domains in those shares. Every document gets a
 rate, the expected number of times it is used, and the rates minimise the squared relative distance
-between the expected tokens of each domain and their targets, by projected gradient steps.
+between the expected tokens of each domain and their targets. Where many rates would do, those
+nearest to using every document once are taken.
 
-A step needs the domain totals alone, and those are one aggregate over a narrow table. The driver
-keeps one short vector per step; any task can work out a document's rate from them.
+Such rates are one plus a weighted sum of a document's shares, cut at the bounds, with one weight
+for each domain. Newton steps find the weights. A step needs the domain totals and their slopes
+alone, which every task sums over its part of a narrow table.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from amicus.llm.samples import first_by_hash
 from amicus.session import materialize
 
 SHAPES = 6
+# Cost of moving rates away from one, against that of missing the targets.
+UNEVEN = 1e-4
 
 
 def _shape(text: str, words: list[str], distinct: set[str]) -> list[float]:
@@ -111,19 +115,56 @@ def _posteriors(spark, model: DomainModel, text: Column) -> Column:
     return predicted(text)
 
 
-def _rate(steps: list[np.ndarray], max_rate: float | None) -> Column:
-    """A document's rate after the steps taken so far, starting from using everything once."""
+def _rate(pull: np.ndarray, max_rate: float | None) -> Column:
+    """A document's rate when each domain pulls it up or down by its share."""
     rate = F.lit(1.0)
-    if not steps:
-        return rate
-    taken = F.array(*[F.array(*[F.lit(float(x)) for x in step]) for step in steps])
-
-    def move(rate: Column, step: Column) -> Column:
-        push = F.aggregate(F.zip_with("shares", step, lambda p, g: p * g), F.lit(0.0), lambda a, x: a + x)
-        moved = F.greatest(rate - push, F.lit(0.0))
-        return moved if max_rate is None else F.least(moved, F.lit(float(max_rate)))
-
-    return F.aggregate(taken, rate, move)
+    for i, x in enumerate(pull):
+        rate = rate + F.get("shares", F.lit(i)) * F.lit(float(x))
+    rate = F.greatest(rate, F.lit(0.0))
+    return rate if max_rate is None else F.least(rate, F.lit(float(max_rate)))
+
+
+def _totals(scored: DataFrame, pulls: np.ndarray, max_rate: float | None) -> list[tuple[float, np.ndarray, np.ndarray]]:
+    """For each row of ``pulls`` a potential, its gradient (the domains' tokens) and its Hessian."""
+    n = pulls.shape[1]
+    top = np.inf if max_rate is None else max_rate
+
+    def sums(batches):
+        out = np.zeros((len(pulls), 1 + n + n * n))
+        for batch in batches:
+            tokens = batch.column(0).to_numpy()
+            shares = batch.column(1).flatten().to_numpy().reshape(-1, n)
+            for row, pull in zip(out, pulls, strict=True):
+                wanted = 1 + shares @ pull
+                rate = np.clip(wanted, 0, top)
+                free = tokens * ((wanted > 0) & (wanted < top))
+                row[0] += tokens @ (rate * (wanted - rate / 2))
+                row[1 : n + 1] += (tokens * rate) @ shares
+                row[n + 1 :] += ((shares * free[:, None]).T @ shares).ravel()
+        yield pa.RecordBatch.from_arrays([pa.array([out.ravel()])], names=["sums"])
+
+    rows = scored.select("tokens", "shares").mapInArrow(sums, "sums array<double>").collect()
+    total = np.sum([r.sums for r in rows], axis=0).reshape(len(pulls), -1)
+    return [(row[0], row[1 : n + 1], row[n + 1 :].reshape(n, n)) for row in total]
+
+
+def _fit_pull(scored: DataFrame, have: np.ndarray, target: np.ndarray, max_rate: float | None, tolerance: float) -> np.ndarray:
+    """The pull of each domain that brings the totals from ``have`` to ``target``, or nearest to it."""
+    scale = np.maximum(have, 1.0)
+
+    def costs(pulls: np.ndarray):
+        for x, (potential, tokens, slopes) in zip(pulls, _totals(scored, pulls, max_rate), strict=True):
+            even = UNEVEN * scale * x
+            yield potential - target @ x + even @ x / 2, x, tokens - target + even, slopes + np.diag(UNEVEN * scale)
+
+    cost, pull, gap, slopes = next(costs(np.zeros((1, len(have)))))
+    while (np.abs(gap) > tolerance * scale).any():
+        step = np.linalg.solve(slopes, -gap)
+        best = min(costs(pull + step * 0.5 ** np.arange(20)[:, None]), key=lambda x: x[0])
+        if best[0] >= cost:  # as near as floating point gets
+            break
+        cost, pull, gap, slopes = best
+    return pull
 
 
 def mix_to_weights(
@@ -133,13 +174,14 @@ def mix_to_weights(
     key: str = "doc_id",
     text: str = "text",
     max_rate: float | None = None,
-    tolerance: float = 1e-3,
+    tolerance: float = 1e-4,
     seed: int = 23,
 ) -> DataFrame:
     """Columns ``row`` (a struct of all columns), ``tokens``, ``shares``, ``rate`` and ``copies``.
 
     ``weights`` are the wanted shares of tokens by domain; domains without one get none. The token
     budget is the corpus's own size, or with ``max_rate`` the most that the scarcest domain allows.
+    The fit ends when no domain is further than ``tolerance`` of its tokens from the best totals.
     ``copies`` is the rate, rounded up or down at random by key so that its mean is the rate. A null
     text has no tokens and counts as an empty one.
     """
@@ -158,25 +200,14 @@ def mix_to_weights(
         "domain-shares",
     )
 
-    def expected(steps: list[np.ndarray]) -> np.ndarray:
-        """Tokens of each domain at the rates after ``steps``."""
-        used = scored.select((F.col("tokens") * _rate(steps, max_rate)).alias("used"), "shares")
-        sums = [F.sum(F.col("used") * F.get("shares", F.lit(i))) for i in range(len(want))]
-        return np.array([x or 0.0 for x in used.agg(*sums).first()])
-
-    steps: list[np.ndarray] = []
-    have = now = expected(steps)
+    sums = [F.sum(F.col("tokens") * F.get("shares", F.lit(i))) for i in range(len(want))]
+    have = np.array([x or 0.0 for x in scored.agg(*sums).first()])
     budget = have.sum()
     if max_rate is not None:
         budget = min([budget * max_rate] + [max_rate * h / w for h, w in zip(have, want, strict=True) if w > 0])
-    # In relative distances the gradient's Lipschitz constant is at most 1, so full steps are safe.
-    while budget > 0:
-        steps.append((now - budget * want) / np.maximum(have, 1.0))
-        before, now = now, expected(steps)
-        if np.abs(now - before).sum() <= tolerance * budget:
-            break
+    pull = _fit_pull(scored, have, budget * want, max_rate, tolerance) if budget > 0 else np.zeros(len(want))
     uniform = F.xxhash64(F.lit(seed), F.col("row")[key]) / F.lit(2.0**64) + 0.5
-    mixed = scored.withColumn("rate", _rate(steps, max_rate))
+    mixed = scored.withColumn("rate", _rate(pull, max_rate))
     return mixed.withColumn("copies", F.floor(F.col("rate") + uniform).cast("int"))
 
 

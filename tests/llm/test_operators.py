@@ -230,3 +230,15 @@ def test_mixture_meets_its_targets(spark):
     assert once.agg(F.max("copies")).first()[0] <= 1
     assert mixing.mixed_documents(once).columns == docs.columns
     assert mixing.fit_domain_model(docs.limit(0)) is None
+
+
+@pytest.mark.parametrize(("share", "target"), [(0.55, 0.54), (0.6, 0.58), (0.6, 0.45)])
+def test_mixture_of_overlapping_domains_meets_its_targets(spark, monkeypatch, share, target):
+    """Every document belongs to both domains, so that rates must move far for a small change."""
+    both = F.when(F.col("text").startswith("a"), F.array(F.lit(share), F.lit(1 - share)))
+    monkeypatch.setattr(mixing, "_posteriors", lambda *_: both.otherwise(F.array(F.lit(1 - share), F.lit(share))))
+    docs = spark.createDataFrame([(i, "ab"[i % 2] + " word" * 49) for i in range(400)], "doc_id bigint, text string")
+    model = mixing.DomainModel(["a", "b"], {}, np.zeros((mixing.SHAPES, 2)))
+    mixed = mixing.mix_to_weights(docs, model, {"a": target, "b": 1 - target}).toPandas()
+    used = np.stack(mixed.shares) * (mixed.tokens * mixed.rate).to_numpy()[:, None]
+    np.testing.assert_allclose(used.sum(axis=0) / 20_000, [target, 1 - target], atol=0.001)

@@ -174,6 +174,7 @@ def mix_to_weights(
     key: str = "doc_id",
     text: str = "text",
     max_rate: float | None = None,
+    at_most: tuple[str, ...] = (),
     tolerance: float = 1e-4,
     seed: int = 23,
 ) -> DataFrame:
@@ -181,6 +182,8 @@ def mix_to_weights(
 
     ``weights`` are the wanted shares of tokens by domain; domains without one get none. The token
     budget is the corpus's own size, or with ``max_rate`` the most that the scarcest domain allows.
+    Domains in ``at_most`` don't count for that: their weights are upper bounds, and where they have
+    less, all of it is used and the others keep what is theirs.
     The fit ends when no domain is further than ``tolerance`` of its tokens from the best totals.
     ``copies`` is the rate, rounded up or down at random by key so that its mean is the rate. A null
     text has no tokens and counts as an empty one.
@@ -204,8 +207,10 @@ def mix_to_weights(
     have = np.array([x or 0.0 for x in scored.agg(*sums).first()])
     budget = have.sum()
     if max_rate is not None:
-        budget = min([budget * max_rate] + [max_rate * h / w for h, w in zip(have, want, strict=True) if w > 0])
-    pull = _fit_pull(scored, have, budget * want, max_rate, tolerance) if budget > 0 else np.zeros(len(want))
+        bounding = [w > 0 and d not in at_most for d, w in zip(model.domains, want, strict=True)]
+        budget = max_rate * min(have[bounding] / want[bounding], default=budget)
+    target = budget * want if max_rate is None else np.minimum(budget * want, max_rate * have)
+    pull = _fit_pull(scored, have, target, max_rate, tolerance) if budget > 0 else np.zeros(len(want))
     uniform = F.xxhash64(F.lit(seed), F.col("row")[key]) / F.lit(2.0**64) + 0.5
     mixed = scored.withColumn("rate", _rate(pull, max_rate))
     return mixed.withColumn("copies", F.floor(F.col("rate") + uniform).cast("int"))

@@ -45,14 +45,15 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out domains above their share of the mixture; no document is used twice.
+    """Thin out poor and toxic text above its share of the mixture; no document is used twice.
 
+    Good text sets the size of the corpus, so a shortage of poor text costs no good document.
     Without any labelled document there are no domains, and all documents stay.
     """
     model = domain_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     if model is None:
         return docs
-    return mixing.mixed_documents(mixing.mix_to_weights(docs, model, MIXTURE, max_rate=1.0))
+    return mixing.mixed_documents(mixing.mix_to_weights(docs, model, MIXTURE, max_rate=1.0, at_most=("poor",)))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from amicus.llm import html_text, language, mixing, permutation_index, sharding, simhash, token_store, url_filter, warc
 from amicus.llm.html_samples import labelled_pages
 from tests.conftest import folder
@@ -242,3 +243,16 @@ def test_mixture_of_overlapping_domains_meets_its_targets(spark, monkeypatch, sh
     mixed = mixing.mix_to_weights(docs, model, {"a": target, "b": 1 - target}).toPandas()
     used = np.stack(mixed.shares) * (mixed.tokens * mixed.rate).to_numpy()[:, None]
     np.testing.assert_allclose(used.sum(axis=0) / 20_000, [target, 1 - target], atol=0.001)
+
+
+def test_scarce_poor_text_removes_no_good_documents(spark, tmp_path):
+    rng = random.Random(5)
+    vocabulary = {1: "vote court law city".split(), 0: "click buy win now".split()}
+    for n_poor, kept_poor in ((4, 4), (200, 30)):
+        rows = [(i, " ".join(rng.choices(vocabulary[int(i >= n_poor)], k=50)), int(i >= n_poor)) for i in range(400 + n_poor)]
+        docs = spark.createDataFrame(rows, "doc_id bigint, text string, quality int")
+        sf_dir = str(tmp_path / str(n_poor))
+        docs.select("doc_id", "quality", F.lit(0).alias("toxic")).write.parquet(f"{sf_dir}/labels.parquet")
+        kept = corpus_pipeline.mix_domains(spark, docs, sf_dir).groupBy("quality").count().collect()
+        count = {r["quality"]: r["count"] for r in kept}
+        assert count[1] >= 396 and abs(count[0] - kept_poor) <= kept_poor / 2

@@ -13,8 +13,10 @@ alone, which every task sums over its part of a narrow table.
 
 from __future__ import annotations
 
+import sys
 from collections import Counter
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,12 @@ SHAPES = 6
 UNEVEN = 1e-4
 
 
+@cache
+def _uppers() -> np.ndarray:
+    """For every code point whether it is an upper-case letter."""
+    return np.fromiter((chr(i).isupper() for i in range(sys.maxunicode + 1)), bool)
+
+
 def _shape(text: str, words: list[str], distinct: set[str]) -> list[float]:
     """A text's form apart from its words, each value between 0 and about 1."""
     n = max(len(text), 1)
@@ -36,7 +44,7 @@ def _shape(text: str, words: list[str], distinct: set[str]) -> list[float]:
     return [
         1.0,
         min(marks / n * 5, 1.0),
-        sum(map(str.isupper, text[:: max(1, n // 500)])) / min(n, 500),
+        _uppers()[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")].sum() / n,
         len(distinct) / max(len(words), 1),
         min(len(words), 1000) / 1000,
         min(n / max(len(words), 1), 20) / 20,

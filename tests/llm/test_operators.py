@@ -256,3 +256,9 @@ def test_scarce_poor_text_removes_no_good_documents(spark, tmp_path):
         kept = corpus_pipeline.mix_domains(spark, docs, sf_dir).groupBy("quality").count().collect()
         count = {r["quality"]: r["count"] for r in kept}
         assert count[1] >= 396 and abs(count[0] - kept_poor) <= kept_poor / 2
+
+
+def test_upper_case_share_counts_every_character():
+    for text in ("", "aB", "É" * 3 + "x" * 697, "xY" * 450, ("x" * 9 + "Y") * 700):
+        share = mixing.DomainModel([], {}, np.zeros((0, 0))).row(text)[1][2]
+        assert share == pytest.approx(sum(map(str.isupper, text)) / max(len(text), 1))

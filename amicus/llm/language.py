@@ -6,6 +6,10 @@ hashes to a row of an embedding table. The mean embedding of a text goes through
 with one output per language. Training is plain stochastic gradient descent in numpy; the product
 of embeddings and output weights is then one small table (buckets x languages), so that a
 prediction is a lookup and a mean over the whole text.
+
+A softmax always prefers some language, so texts in none of them are told by another measure: the
+share of their pieces that are common in the learned texts of any language. Texts that mix known
+languages have as many of those as others.
 """
 
 from __future__ import annotations
@@ -25,6 +29,8 @@ UNDETERMINED = "und"
 BUCKETS = 1 << 16
 PIECES = (2, 3, 4)
 BLOCK = 1 << 20
+# So many known pieces are added to every text, so that a few odd words alone do not decide.
+BENEFIT = 100
 
 _SPACED = bytes(b if b >= 0x80 or 0x61 <= b <= 0x7A else 0x20 for b in range(256))
 _LETTER = regex.compile(r"\p{L}")
@@ -68,53 +74,70 @@ def piece_buckets(data: np.ndarray):
         yield bucket
 
 
+def _piece_sums(texts: list[str], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of the table's rows over all pieces of whole texts, and the numbers of pieces.
+
+    Texts are read in blocks, so that a long one needs little memory.
+    """
+    total = np.zeros((len(texts), table.shape[1]))
+    count = np.zeros(len(texts))
+    parts, owners, size = [], [], 0
+
+    def flush():
+        nonlocal parts, owners, size
+        if not parts:
+            return
+        data = np.frombuffer(b"".join(parts), np.uint8)
+        starts = np.cumsum([0] + [len(p) for p in parts[:-1]])
+        for bucket in piece_buckets(data):
+            at = starts[starts < len(bucket)]
+            who = owners[: len(at)]
+            np.add.at(total, who, np.add.reduceat(table[bucket], at, axis=0))
+            np.add.at(count, who, np.add.reduceat((bucket < BUCKETS).astype(np.int64), at))
+        parts, owners, size = [], [], 0
+
+    for i, text in enumerate(texts):
+        data = spaced_bytes(text)
+        begin = 0
+        while begin < len(data) - 1:
+            end = min(begin + BLOCK, len(data))
+            if end < len(data):  # cut at a space, which both parts keep: no piece is lost
+                end = max(data.rfind(b" ", begin + 1, end) + 1, 0) or end
+            parts.append(data[begin:end])
+            owners.append(i)
+            size += end - begin
+            begin = end - 1 if end < len(data) else end
+            if size >= BLOCK:
+                flush()
+    flush()
+    return total, count
+
+
+def _familiar(known: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The share of known pieces, with BENEFIT more of them for every text."""
+    return ((known.T + BENEFIT) / (count + BENEFIT)).T
+
+
 @dataclass
 class LanguageModel:
     """What a prediction needs: one score per bucket and language, and the calibration."""
 
     languages: list[str]
-    table: np.ndarray  # (BUCKETS + 1, languages); the last row is zero
+    table: np.ndarray  # (BUCKETS + 1, languages + 1); the last column marks known pieces, the last row is zero
     bias: np.ndarray
     temperature: float = 1.0
     threshold: float = 0.0
 
     def scores(self, texts: list[str]) -> np.ndarray:
-        """Uncalibrated scores of whole texts, in blocks so that a long text needs little memory."""
-        total = np.zeros((len(texts), len(self.languages)))
-        count = np.zeros(len(texts))
-        parts, owners, size = [], [], 0
+        """Uncalibrated scores of whole texts."""
+        total, count = _piece_sums(texts, self.table)
+        return total[:, :-1] / np.maximum(count, 1)[:, None] + self.bias
 
-        def flush():
-            nonlocal parts, owners, size
-            if not parts:
-                return
-            data = np.frombuffer(b"".join(parts), np.uint8)
-            starts = np.cumsum([0] + [len(p) for p in parts[:-1]])
-            for bucket in piece_buckets(data):
-                at = starts[starts < len(bucket)]
-                who = owners[: len(at)]
-                np.add.at(total, who, np.add.reduceat(self.table[bucket], at, axis=0))
-                np.add.at(count, who, np.add.reduceat((bucket < BUCKETS).astype(np.int64), at))
-            parts, owners, size = [], [], 0
-
-        for i, text in enumerate(texts):
-            data = spaced_bytes(text)
-            begin = 0
-            while begin < len(data) - 1:
-                end = min(begin + BLOCK, len(data))
-                if end < len(data):  # cut at a space, which both parts keep: no piece is lost
-                    end = max(data.rfind(b" ", begin + 1, end) + 1, 0) or end
-                parts.append(data[begin:end])
-                owners.append(i)
-                size += end - begin
-                begin = end - 1 if end < len(data) else end
-                if size >= BLOCK:
-                    flush()
-        flush()
-        return total / np.maximum(count, 1)[:, None] + self.bias
-
-    def probabilities(self, texts: list[str]) -> np.ndarray:
-        return _softmax(self.scores(texts) / self.temperature)
+    def judge(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's probabilities, and whether it is in known languages at all."""
+        total, count = _piece_sums(texts, self.table)
+        scores = total[:, :-1] / np.maximum(count, 1)[:, None] + self.bias
+        return _softmax(scores / self.temperature), _familiar(total[:, -1], count) >= self.threshold
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -141,13 +164,12 @@ def train_language_model(
 ) -> LanguageModel:
     """Fit on labelled texts; every fifth text is kept back to calibrate.
 
-    On those kept back, one temperature is fitted so that probabilities are honest, and the
-    rejection threshold is set where at most ``false_rejections`` of the rightly labelled ones
-    would fall below it, and never above a third, which a text in three languages scores at worst.
+    On those kept back, one temperature is fitted so that probabilities are honest. The share of
+    known pieces below which texts are rejected is set on them too, see :func:`_least_familiar`.
     """
     names = sorted(set(languages))
     if not names:
-        return LanguageModel([], np.zeros((BUCKETS + 1, 0), np.float32), np.zeros(0))
+        return LanguageModel([], np.zeros((BUCKETS + 1, 1), np.float32), np.zeros(0))
     label = np.array([names.index(x) for x in languages])
     rng = np.random.default_rng(seed)
     fit = [i for i in range(len(texts)) if i % 5 or len(texts) < 20]
@@ -173,18 +195,44 @@ def train_language_model(
                 np.subtract.at(table, bucket, back)
             steps += 1
     table[BUCKETS] = 0
-    model = LanguageModel(names, (table @ weights.T).astype(np.float32), bias)
+    common = np.zeros((BUCKETS + 1, len(names)), bool)
+    for k in range(len(names)):
+        seen = np.zeros(BUCKETS + 1, np.int64)
+        for i in fit:
+            if label[i] == k:
+                for bucket in piece_buckets(np.frombuffer(data[i], np.uint8)):
+                    seen += np.bincount(bucket, minlength=BUCKETS + 1)
+        seen[BUCKETS] = 0
+        common[:, k] = seen > seen.sum() / BUCKETS
+    model = LanguageModel(names, np.column_stack((table @ weights.T, common.any(axis=1))).astype(np.float32), bias)
     kept = [i for i in range(len(texts)) if not i % 5]
     scores, truth = model.scores([texts[i] for i in kept]), label[kept]
     grid = np.geomspace(0.05, 20, 60)
     loss = [-np.log(_softmax(scores / t)[np.arange(len(kept)), truth] + 1e-12).mean() for t in grid]
     model.temperature = float(grid[int(np.argmin(loss))])
-    p = _softmax(scores / model.temperature)
-    right = np.sort(p.max(axis=1)[p.argmax(axis=1) == truth])
-    model.threshold = float(min(1 / 3, right[int(false_rejections * len(right))])) if len(right) else 0.0
+    if len(fit) < len(texts):
+        model.threshold = _least_familiar([texts[i] for i in kept], truth, common, false_rejections)
     return model
 
 
+def _least_familiar(texts: list[str], label: np.ndarray, common: np.ndarray, false_rejections: float) -> float:
+    """The least share of known pieces for a text to be accepted, from texts that were not learned.
+
+    Each language in turn plays the unknown one. The threshold lies halfway between what its texts
+    then have and what at most ``false_rejections`` of all texts fall below otherwise. A single
+    language leaves none to compare with: then it lies as far below that as typical texts above.
+    """
+    n = common.shape[1]
+    others = [common[:, [j for j in range(n) if j != k]].any(axis=1) for k in range(n)]
+    share = _familiar(*_piece_sums(texts, np.column_stack((common.any(axis=1), *others)).astype(np.float32)))
+    known = np.sort(share[:, 0])
+    low = known[int(false_rejections * len(known))]
+    if n == 1:
+        return float(2 * low - np.median(known))
+    unknown = max(np.median(share[label == k, k + 1]) for k in set(label.tolist()))
+    return float(min(low, (low + unknown) / 2))
+
+
 def fit_language_model(
     labelled: DataFrame,
     key: str = "doc_id",
@@ -208,8 +256,8 @@ def identify_language(spark, model: LanguageModel, text: Column) -> Column:
     """A struct column (lang_pred, score, accepted) for a text column, from the whole text.
 
     ``lang_pred`` is one of the model's languages, or ``und`` with score 0 if the text is null or
-    has no letter. ``accepted`` is false for those and for texts whose calibrated score is below
-    the model's threshold.
+    has no letter. ``accepted`` is false for those and for texts in languages that the model does
+    not know, whatever their score.
     """
     shared = spark.sparkContext.broadcast(model)
 
@@ -221,10 +269,9 @@ def identify_language(spark, model: LanguageModel, text: Column) -> Column:
         names, score = [UNDETERMINED] * len(texts), np.zeros(len(texts))
         accepted = np.zeros(len(texts), bool)
         if known:
-            p = model.probabilities([texts[i] for i in known])
+            p, accepted[known] = model.judge([texts[i] for i in known])
             best = p.argmax(axis=1)
             score[known] = np.clip(p.max(axis=1), 0.0, 1.0)
-            accepted[known] = score[known] >= model.threshold
             for i, b in zip(known, best):
                 names[i] = model.languages[b]
         return pa.StructArray.from_arrays(

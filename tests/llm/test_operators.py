@@ -262,3 +262,15 @@ def test_upper_case_share_counts_every_character():
     for text in ("", "aB", "É" * 3 + "x" * 697, "xY" * 450, ("x" * 9 + "Y") * 700):
         share = mixing.DomainModel([], {}, np.zeros((0, 0))).row(text)[1][2]
         assert share == pytest.approx(sum(map(str.isupper, text)) / max(len(text), 1))
+
+
+def test_unknown_languages_go_and_mixed_texts_stay(spark):
+    docs = spark.read.parquet(f"{folder('sf0.01')}/documents.parquet").where("length(text) > 200")
+    for known in (["en"], ["de", "en"], ["de", "en", "es"]):
+        model = language.fit_language_model(docs.where(F.col("lang").isin(known)))
+        rows = docs.select("lang", "text").collect()
+        accepted = model.judge([r.text for r in rows])[1]
+        assert np.mean([a for a, r in zip(accepted, rows, strict=True) if r.lang in known]) > 0.99
+        assert np.mean([a for a, r in zip(accepted, rows, strict=True) if r.lang not in known]) < 0.05
+        some = [[r.text[:150] for r in rows if r.lang == x][:50] for x in known]
+        assert model.judge([" ".join(parts) for parts in zip(*some, strict=True)])[1].all()

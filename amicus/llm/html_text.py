@@ -19,14 +19,21 @@ from pyspark.sql import functions as F
 
 from amicus.llm.html_samples import labelled_pages
 
+# Formulas are part of the line they stand in.
+MATH = frozenset(
+    "math annotation annotation-xml maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded"
+    " mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder"
+    " munderover none semantics".split()
+)
 # Elements that stand inside a line of text; every other element starts and ends a block.
-INLINE = frozenset(
+INLINE = MATH | frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp"
     " small span strike strong sub sup time tt u var wbr br".split()
 )
-# Elements without content, and elements whose content is no text of the page.
+# Elements without content, and elements whose content is no text of the page. Annotations are a
+# formula's source, which is never shown beside it.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("script style noscript template textarea title iframe object svg math select head".split())
+HIDDEN = frozenset("script style template textarea title iframe select head annotation annotation-xml".split())
 # Elements whose content is raw: only their own end tag ends it.
 RAW = frozenset("script style textarea title iframe".split())
 
@@ -123,7 +130,7 @@ def leaf_blocks(page: str) -> list[Block]:
             end = re.compile(f"</{tag}[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
-        if not match[3].endswith("/") or tag in INLINE or tag in ("div", "p", "section", "article"):
+        if not match[3].endswith("/") or (tag in INLINE and tag not in MATH) or tag in ("div", "p", "section", "article"):
             stack.append(_Open(tag, _names(tag, match[3])))
             hidden += tag in HIDDEN
             links += tag == "a"

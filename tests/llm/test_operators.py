@@ -274,3 +274,15 @@ def test_unknown_languages_go_and_mixed_texts_stay(spark):
         assert np.mean([a for a, r in zip(accepted, rows, strict=True) if r.lang not in known]) < 0.05
         some = [[r.text[:150] for r in rows if r.lang == x][:50] for x in known]
         assert model.judge([" ".join(parts) for parts in zip(*some, strict=True)])[1].all()
+
+
+def test_main_text_keeps_formulas_drawings_and_fallbacks():
+    model = html_text.train_page_model(labelled_pages(300))
+    page = (
+        "<body><article><p>The area is <math><semantics><mrow><mi>a</mi><mspace/><mo>=</mo><msup><mi>r</mi><mn>2</mn></msup>"
+        "</mrow><annotation encoding='TeX'>a=r^2</annotation></semantics></math>, as shown before.</p>"
+        "<svg><title>icon</title><text>A circle of this size.</text></svg><object data=x><p>The drawing shows a circle.</p></object>"
+        "<noscript><p>The table needs no script.</p></noscript></article></body>"
+    )
+    want = "The area is a=r2, as shown before. A circle of this size. The drawing shows a circle. The table needs no script."
+    assert html_text.extract(page, model) == want

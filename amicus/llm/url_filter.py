@@ -7,6 +7,10 @@ alone: lengths, depth, digit ratio, entropy, parameter counts and statistics of
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -46,12 +50,17 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def _entropy(text: Column) -> Column:
-    """Shannon entropy of a string's characters, in bits."""
-    letters = F.split(text, "")
-    counts = F.transform(F.array_distinct(letters), lambda x: F.size(F.filter(letters, lambda y: y == x)))
-    n = F.length(text)
-    total = F.aggregate(counts, F.lit(0.0), lambda a, c: a + c * F.log2(c.cast("double")))
-    return F.when(n > 0, F.log2(n.cast("double")) - total / n).otherwise(0.0)
+    """Shannon entropy of a whole string's characters, in bits."""
+
+    @F.arrow_udf("double")
+    def entropy(column: pa.Array) -> pa.Array:
+        found = []
+        for one in column.to_pylist():
+            n = len(one)
+            found.append(math.log2(n) - sum(c * math.log2(c) for c in Counter(one).values()) / n if n else 0.0)
+        return pa.array(found, pa.float64())
+
+    return entropy(text)
 
 
 def lexical_features(url: Column, host: Column, path: Column) -> list[Column]:
@@ -67,7 +76,7 @@ def lexical_features(url: Column, host: Column, path: Column) -> list[Column]:
         F.size(F.split(host, r"\.")).alias("labels"),
         (digits / F.greatest(F.length(text), F.lit(1))).alias("digits"),
         (F.length(text) - F.length(F.translate(text, "-_", ""))).alias("hyphens"),
-        _entropy(F.substring(text, 1, 2048)).alias("entropy"),
+        _entropy(text).alias("entropy"),
         F.when(query == "", 0).otherwise(F.size(F.split(query, "[&;]"))).alias("parameters"),
     ]
 

@@ -286,3 +286,12 @@ def test_main_text_keeps_formulas_drawings_and_fallbacks():
     )
     want = "The area is a=r2, as shown before. A circle of this size. The drawing shows a circle. The table needs no script."
     assert html_text.extract(page, model) == want
+
+
+def test_entropy_of_whole_urls(spark):
+    urls = ["", "aabb", "a" * 4096 + "b" * 4096, "http://é.org/"]
+    frame = spark.createDataFrame([(u,) for u in urls], "url string").coalesce(1)
+    features = url_filter.lexical_features(F.col("url"), F.lit("h"), F.lit("/"))
+    got = [r.entropy for r in frame.select(*features).collect()]
+    want = [-sum(u.count(c) / len(u) * np.log2(u.count(c) / len(u)) for c in set(u)) for u in urls]
+    np.testing.assert_allclose(got, want, atol=1e-12)

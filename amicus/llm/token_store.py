@@ -129,13 +129,12 @@ def write_token_store(
     """Encode every whole text, append ``end_id`` and write the store to the new folder ``path``.
 
     ``tokenizer`` is a tokenizer's JSON definition. Documents lie in ascending key order, null keys
-    first; a null text has the end id alone. The dictionary is trained on the first
-    4,000 characters of at most ``sample_rows`` documents, chosen by hashed key; frames hold every
-    document whole.
+    first; a null text has the end id alone. The dictionary is trained on the whole id arrays of at
+    most ``sample_rows`` documents, chosen by hashed key; frames hold every document whole.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(key).cast("long").alias("key"), F.coalesce(text, F.lit("")).alias("text"))
-    sample = first_by_hash(texts, "key", sample_rows).select(F.substring("text", 1, 4000))
+    sample = first_by_hash(texts, "key", sample_rows).select("text")
     own = WordEncoder(tokenizer)
     dictionary = train_dictionary([own.encode(r[0]) for r in sample.collect()])
     name = hashlib.sha256(dictionary).hexdigest()

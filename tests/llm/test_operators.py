@@ -295,3 +295,13 @@ def test_entropy_of_whole_urls(spark):
     got = [r.entropy for r in frame.select(*features).collect()]
     want = [-sum(u.count(c) / len(u) * np.log2(u.count(c) / len(u)) for c in set(u)) for u in urls]
     np.testing.assert_allclose(got, want, atol=1e-12)
+
+
+def test_token_dictionary_learns_from_whole_documents(spark, tmp_path, monkeypatch):
+    samples = []
+    monkeypatch.setattr(token_store, "train_dictionary", lambda found: samples.extend(found) or b"".join(found)[:1000])
+    texts = [f"start {i} " + "word " * 2000 + f"end {i}" for i in range(5)]
+    definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    token_store.write_token_store(docs, str(tmp_path / "store"), definition, 2)
+    assert sorted(samples) == sorted(map(token_store.WordEncoder(definition).encode, texts))

@@ -14,6 +14,7 @@ from amicus.llm import (
     language,
     mixing,
     permutation_index,
+    ranked_search,
     sharding,
     simhash,
     token_store,
@@ -128,6 +129,11 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit the text of every test item best."""
+    return ranked_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
 def domain_model(docs: DataFrame, labels: DataFrame) -> mixing.DomainModel | None:
     """Domains of documents as a table of quality and toxicity labels knows them."""
     toxic, good = F.col("toxic") == 1, F.col("quality") == 1

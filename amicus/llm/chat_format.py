@@ -153,9 +153,9 @@ def format_conversations(rows: DataFrame, tokenizer: str, template: Template, le
     )
 
 
-def learned_texts(text: str, starts: list[int], ends: list[int], loss: list[bool]) -> Iterator[str]:
+def learned_texts(text: str, starts: np.ndarray, ends: np.ndarray, loss: np.ndarray) -> Iterator[str]:
     """The stretches of a sample's text under its loss mask, marks still escaped."""
-    edges = np.flatnonzero(np.diff(np.array([False, *loss, False], np.int8)))
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], loss, [0]])))
     for first, behind in edges.reshape(-1, 2).tolist():
         yield text[starts[first] : ends[behind - 1]]
 
@@ -177,7 +177,7 @@ def sample_contents(samples: DataFrame, template: Template) -> DataFrame:
             turns, chars, size, all_turns, learned = found
             return key, turns, all_turns.hexdigest(), chars, learned.hexdigest(), size
 
-        for one, part, text, _, starts, ends, loss in rows:
+        for one, part, text, starts, ends, loss in rows:
             if part == 0:
                 if found:
                     yield contents()
@@ -193,4 +193,5 @@ def sample_contents(samples: DataFrame, template: Template) -> DataFrame:
         if found:
             yield contents()
 
-    return map_rows(samples, read, CONTENTS.format(key=samples.schema["conv_id"].dataType.simpleString()))
+    read_back = samples.select("conv_id", "part", "text", "starts", "ends", "loss")
+    return map_rows(read_back, read, CONTENTS.format(key=samples.schema["conv_id"].dataType.simpleString()))

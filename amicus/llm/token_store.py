@@ -10,6 +10,7 @@ a Parquet table, written in key order by Spark's own committer, so that lost tas
 from __future__ import annotations
 
 import hashlib
+import unicodedata
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -27,6 +28,16 @@ _CACHE_WORDS = 600_000
 _encoders: dict[str, WordEncoder] = {}
 
 
+def _stays_apart(letter: str) -> bool:
+    """Whether marks after this letter or digit are pieces of their own in any case.
+
+    Some letters turn into a letter and a combining mark when they are normalised or lower-cased, and
+    that mark then goes together with the ones after it.
+    """
+    changed = unicodedata.normalize("NFC", letter).lower()
+    return letter in "0123456789" or len(changed) == 1 and changed.isalpha()
+
+
 class WordEncoder:
     """A tokenizer that remembers the ids of words, as little-endian bytes.
 
@@ -59,7 +70,7 @@ class WordEncoder:
                 known[word] = found
                 continue
             stem = word.rstrip(self.marks)
-            if stem and stem != word and (stem[-1].isalpha() or stem[-1] in "0123456789"):
+            if stem and stem != word and _stays_apart(stem[-1]):
                 marked.append((word, stem, word[len(stem) :]))
                 for part in marked[-1][1:]:
                     if part not in known:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -37,11 +38,15 @@ HIDDEN = frozenset("script style template textarea title iframe select head anno
 # Elements whose content is raw: only their own end tag ends it.
 RAW = frozenset("script style textarea title iframe".split())
 
+# A quote opens a value only right after an equals sign; any other is a part of a name or value.
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>"
-    r"|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>",
+    r"|<(/?)([A-Za-z][^\s/>]*)((?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^>])*+)>",
     re.S,
 )
+_UNCLOSED = re.compile(r"<!--.*|<!\[CDATA\[(.*)", re.S)
+# A block is known by so many of the elements around it, the innermost ones.
+DEPTH = 128
 _NAMED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -71,6 +76,7 @@ def leaf_blocks(page: str) -> list[Block]:
     """The page's text blocks in order, references decoded and white space turned into one space."""
     blocks: list[Block] = []
     stack: list[_Open] = []
+    still_open: Counter[str] = Counter()
     pieces: list[str] = []
     linked = hidden = links = 0
     at = 0
@@ -79,7 +85,7 @@ def leaf_blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join("".join(pieces).split())
         if text:
-            blocks.append(Block(text, tuple(n for x in stack for n in x.names), linked))
+            blocks.append(Block(text, tuple(n for x in stack[-DEPTH:] for n in x.names), linked))
         pieces.clear()
         linked = 0
 
@@ -95,14 +101,28 @@ def leaf_blocks(page: str) -> list[Block]:
         for x in stack[depth:]:
             hidden -= x.tag in HIDDEN
             links -= x.tag == "a"
+            still_open[x.tag] -= 1
         del stack[depth:]
 
-    while match := _TAG.search(page, at):
+    def innermost(tag: str) -> int | None:
+        """Place of the element that an end tag closes; one inside a line closes none around a block."""
+        if still_open[tag]:
+            for i in range(len(stack) - 1, -1, -1):
+                if stack[i].tag == tag:
+                    return i
+                if tag in INLINE and stack[i].tag not in INLINE:
+                    return None
+        return None
+
+    last = page.rfind(">") + 1  # no tag ends after it
+    while match := _TAG.search(page, at, last):
+        if match[2] is None and match.end() == last and match[0].startswith(("<!--", "<![CDATA[")) and not match[0].endswith(("-->", "]]>")):
+            break
         add(page[at : match.start()])
         at = match.end()
         if match[2] is None:
             if match[0].startswith("<![CDATA["):
-                add(html.escape(match[0][9:].removesuffix("]]>")))
+                add(html.escape(match[0][9:-3]))
             continue
         tag = match[2].lower()
         if tag == "br":
@@ -111,17 +131,16 @@ def leaf_blocks(page: str) -> list[Block]:
         if tag not in INLINE:
             close_block()
         if match[1]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].tag == tag), None)
-            if depth is not None and (tag not in INLINE or all(x.tag in INLINE for x in stack[depth:])):
+            if (depth := innermost(tag)) is not None:
                 pop_to(depth)
             continue
         if tag in EMPTY:
             continue
         if tag not in INLINE:  # a paragraph or list item that is still open ends here
-            if tag == "body":
+            if tag == "body" and still_open["head"]:
                 pop_to(next((i for i, x in enumerate(stack) if x.tag == "head"), len(stack)))
             ends = {"li": ("li", ("ul", "ol", "menu"))}.get(tag, ("p", ("article", "div", "section", "td", "li")))
-            for i in range(len(stack) - 1, -1, -1):
+            for i in range(len(stack) - 1, -1, -1) if still_open[ends[0]] else ():
                 if stack[i].tag == ends[0]:
                     pop_to(i)
                 if i >= len(stack) or stack[i].tag in ends[1]:
@@ -132,9 +151,13 @@ def leaf_blocks(page: str) -> list[Block]:
             continue
         if not match[3].endswith("/") or (tag in INLINE and tag not in MATH) or tag in ("div", "p", "section", "article"):
             stack.append(_Open(tag, _names(tag, match[3])))
+            still_open[tag] += 1
             hidden += tag in HIDDEN
             links += tag == "a"
-    add(page[at:])
+    rest = _UNCLOSED.search(page, at)
+    add(page[at : rest.start()] if rest else page[at:])
+    if rest and rest[1]:
+        add(html.escape(rest[1]))
     close_block()
     return blocks
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from amicus.llm.samples import first_by_hash
+from amicus.llm.samples import first_of_each
 
 UNDETERMINED = "und"
 BUCKETS = 1 << 16
@@ -241,13 +241,14 @@ def fit_language_model(
     max_rows: int = 4000,
     **options,
 ) -> LanguageModel:
-    """Train on at most ``max_rows`` labelled rows, those whose hashed key comes first.
+    """Train on at most ``max_rows`` labelled rows, as many of each language, the first by hashed key.
 
-    The bound keeps the training set on the driver small whatever the table's size. Rows without
+    The bound keeps the training set on the driver small whatever the table's size, and equal parts
+    let a rare language be learned as well as the others. Rows without
     a label or a letter are no examples; repeated texts count once.
     """
     usable = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    found = first_by_hash(usable, key, max_rows).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
+    found = first_of_each(usable, lang, key, max_rows).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
     rows = {r.text: r for r in sorted(found.collect()) if has_letter(r.text)}
     return train_language_model(list(rows), [r.lang for r in rows.values()], **options)
 

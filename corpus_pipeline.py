@@ -3,8 +3,8 @@
     spark-submit corpus_pipeline.py FOLDER
 
 ``FOLDER`` holds the tables documents, labels and benchmark. All stages but the last return the
-columns of documents. Rows with null or empty texts have no language and go in the first stage; an
-empty table stays empty.
+columns of documents. Rows with null or empty texts have no language and go in the first stage, if
+any text has a language label to learn from; an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -25,8 +25,10 @@ def _row(docs: DataFrame) -> Column:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language the classifier rejects."""
+    """Drop documents whose language the classifier rejects; without any labelled text all stay."""
     model = language.fit_language_model(docs)
+    if not model.languages:
+        return docs
     found = language.identify_language(spark, model, F.col("text"))
     return docs.select(_row(docs), found.alias("found")).where("found.accepted").select("row.*")
 

@@ -105,6 +105,14 @@ def mutual_friends_for_requested_pairs(spark: SparkSession, folder: str) -> Data
     return m.mutual_friends_of(gr.accepted, requested)
 
 
+def friend_chains_for_requested_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The shortest chain of friends between the users of every requested pair, friends or not."""
+    from amicus.operators import chains
+
+    requested = m.normalize_requests(inputs.pair_requests(spark, folder)).select("user_a", "user_b").distinct()
+    return chains.friend_chains(inputs.Graph.read(spark, folder).edges, requested)
+
+
 def requested_pairs_that_are_friends(spark: SparkSession, folder: str) -> DataFrame:
     """Requested pairs that are friends, with the number of requests naming them."""
     gr = inputs.Graph.read(spark, folder)

@@ -6,10 +6,11 @@ compare lower-cased business ids as the locality job does.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from amicus.operators.ranking import top_k
+from amicus.session import materialize
 
 DETAIL_COLUMNS = ["business_id", "address", "categories", "avg_stars"]
 
@@ -210,3 +211,20 @@ def user_ratings_in_locality(
         .groupBy("user_id")
         .agg(F.avg("stars").alias("avg_stars"))
     )
+
+
+def best_value_businesses(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Recorded businesses that no other beats in both mean rating and number of reviews.
+
+    One business beats another if it is at least as good in both and better in one. Per number of
+    reviews only the best mean can stand, and it does if no business with more reviews reaches it.
+    There are far fewer such numbers than businesses: n of them take n * n / 2 reviews at least.
+    """
+    rated = materialize(dedupe_businesses(businesses).join(business_avg_rating(reviews), "business_id"), "rated")
+    best = rated.groupBy("n_reviews").agg(F.max("avg_stars").alias("avg_stars"))
+    more = Window.orderBy(F.desc("n_reviews")).rowsBetween(Window.unboundedPreceding, -1)
+    above = best.withColumn("above", F.max("avg_stars").over(more))
+    unbeaten = above.where(F.col("above").isNull() | (F.col("above") < F.col("avg_stars"))).drop("above")
+    return rated.join(unbeaten, ["n_reviews", "avg_stars"], "left_semi").select(
+        "business_id", "address", "categories", "avg_stars", "n_reviews"
+    )

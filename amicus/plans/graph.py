@@ -265,7 +265,7 @@ def friend_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_users_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Users, friends or not, whose friend sets overlap by 0.6 or more, newcomers included.
+    """Users, friends or not, whose friend sets overlap by 0.8 or more, newcomers included.
 
     Their lists come in a table of their own; both tables together are one graph.
     """

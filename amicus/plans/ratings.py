@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from amicus.operators import fair_ratings
+from amicus.operators import fair_ratings, search
 from amicus.operators import ratings as r
 from amicus.operators import reviews as rv
 from amicus.plans import inputs
@@ -61,6 +63,20 @@ def top_rated_businesses_as_coded(spark: SparkSession, folder: str) -> DataFrame
     return r.top_rated_businesses_as_coded(*_both(spark, folder))
 
 
+def best_value_businesses(spark: SparkSession, folder: str) -> DataFrame:
+    """Businesses that no other beats in both mean rating and number of reviews."""
+    return r.best_value_businesses(*_both(spark, folder))
+
+
+# What the search report looks for.
+SEARCHES = ("Palo Alto coffee", "vegan bakeries, Madison", "crêperies Montréal")
+
+
+def business_search(spark: SparkSession, folder: str, searches: Sequence[str] = SEARCHES) -> DataFrame:
+    """The ten businesses whose address and categories fit each search best."""
+    return search.search_records(dedupe_businesses(spark, folder), "business_id", ["address", "categories"], searches)
+
+
 def one_per_rating(spark: SparkSession, folder: str) -> DataFrame:
     """One recorded business per distinct mean."""
     return r.one_per_rating(*_both(spark, folder))

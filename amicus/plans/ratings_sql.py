@@ -14,6 +14,10 @@ rated AS (
 reps AS (
     SELECT arg_max(business_id, business_id) AS business_id, avg_stars FROM rated GROUP BY avg_stars
 ),
+worded AS (
+    SELECT business_id, regexp_extract_all(lower(concat_ws(' ', address, categories)), '[\\p{L}\\p{M}\\p{Nd}]+') AS words
+    FROM dedup
+),
 matching AS (
     SELECT * FROM businesses
     WHERE strpos(lower(business_id || '::' || address || '::' || categories), 'palo alto') > 0
@@ -145,3 +149,35 @@ LEFT JOIN reviews r ON r.business_id = c.business_id
 WHERE c.category <> ''
 GROUP BY c.category"""
 )
+
+BEST_VALUE_BUSINESSES_SQL = _ratings(
+    """
+SELECT business_id, address, categories, avg_stars, n_reviews FROM rated r
+WHERE n_reviews > 0 AND NOT EXISTS (
+    SELECT 1 FROM rated o
+    WHERE o.n_reviews > 0 AND o.avg_stars >= r.avg_stars AND o.n_reviews >= r.n_reviews
+      AND (o.avg_stars > r.avg_stars OR o.n_reviews > r.n_reviews)
+)"""
+)
+
+BUSINESS_SEARCH_SQL = _ratings(
+    """
+SELECT search, CAST(rank AS INTEGER) AS rank, business_id, score FROM (
+    SELECT search, business_id, score, row_number() OVER (PARTITION BY search ORDER BY score DESC, business_id) AS rank
+    FROM (
+        SELECT s.search, f.business_id,
+               round(sum(ln(1 + (z.n_all - d.n + 0.5) / (d.n + 0.5)) * 2.2 * f.n / (f.n + 0.3 + 0.9 * f.len / z.mean)), 6) AS score
+        FROM (
+            SELECT DISTINCT search, unnest(regexp_extract_all(lower(search), '[\\p{L}\\p{M}\\p{Nd}]+')) AS word
+            FROM (VALUES ('Palo Alto coffee'), ('vegan bakeries, Madison'), ('crêperies Montréal')) v(search)
+        ) s
+        JOIN (
+            SELECT business_id, len, word, count(*) AS n
+            FROM (SELECT business_id, len(words) AS len, unnest(words) AS word FROM worded) GROUP BY ALL
+        ) f USING (word)
+        JOIN (SELECT word, count(*) AS n FROM (SELECT DISTINCT business_id, unnest(words) AS word FROM worded) GROUP BY word) d USING (word)
+        CROSS JOIN (SELECT count(*) AS n_all, avg(len(words)) AS mean FROM worded) z
+        GROUP BY s.search, f.business_id
+    )
+) WHERE rank <= 10"""
+)

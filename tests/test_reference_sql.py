@@ -59,6 +59,8 @@ CASES = [
     (ratings.repeat_reviews, ratings_sql.REPEAT_REVIEWS_SQL, False),
     (ratings.top_reviewers, ratings_sql.TOP_REVIEWERS_SQL, True),
     (ratings.business_star_histogram, ratings_sql.BUSINESS_STAR_HISTOGRAM_SQL, False),
+    (ratings.best_value_businesses, ratings_sql.BEST_VALUE_BUSINESSES_SQL, False),
+    (ratings.business_search, ratings_sql.BUSINESS_SEARCH_SQL, False),
     (ratings.category_ratings, ratings_sql.CATEGORY_RATINGS_SQL, False),
 ]
 

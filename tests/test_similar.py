@@ -7,6 +7,8 @@ from itertools import combinations
 
 import pytest
 
+from amicus.operators import similar
+from amicus.operators.mutual import mutual_friend_counts
 from amicus.operators.similar import similar_users
 from amicus.plans import graph, inputs
 from tests.conftest import folder
@@ -30,7 +32,8 @@ def _all_pairs(friends: dict[int, frozenset], least: float) -> dict[tuple[int, i
     return want
 
 
-def test_groups_of_equal_and_nearly_equal_lists(spark):
+@pytest.mark.parametrize("least", [0.6, 0.8])
+def test_groups_of_equal_and_nearly_equal_lists(spark, least):
     rng = random.Random(9)
     friends = {}
     for group in range(60):  # made-up circles: one list each, kept as it is or changed a little
@@ -40,12 +43,12 @@ def test_groups_of_equal_and_nearly_equal_lists(spark):
             if kept:
                 friends[len(friends)] = frozenset(kept)
     rows = [(u, f) for u, fs in friends.items() for f in fs]
-    got = similar_users(spark.createDataFrame(rows, "user_id long, friend_id long"), least=0.6).collect()
-    want = _all_pairs(friends, 0.6)
-    found = {(r.user_a, r.user_b): r.jaccard for r in got}
+    got = similar_users(spark.createDataFrame(rows, "user_id long, friend_id long"), least=least).collect()
+    want = _all_pairs(friends, least)
+    found = {(r.user_a, r.user_b): r.similarity for r in got}
     assert len(found) == len(got)
     assert all(abs(want[pair] - overlap) < 1e-12 for pair, overlap in found.items())
-    assert len(found) >= 0.98 * len(want)
+    assert found.keys() == want.keys()
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -55,7 +58,15 @@ def test_similar_users_of_the_graph(spark, scale):
     friends: dict[int, set] = {}
     for r in inputs.Graph(lines).edges.collect():
         friends.setdefault(r.user_id, set()).add(r.friend_id)
-    want = _all_pairs({user: frozenset(fs) for user, fs in friends.items()}, 0.6)
-    found = {(r.user_a, r.user_b): r.jaccard for r in graph.similar_users_approx(spark, path).collect()}
-    assert found.keys() <= want.keys()
-    assert len(found) >= 0.95 * len(want) > 0
+    want = _all_pairs({user: frozenset(fs) for user, fs in friends.items()}, 0.8)
+    found = {(r.user_a, r.user_b): r.similarity for r in graph.similar_users_approx(spark, path).collect()}
+    assert found.keys() == want.keys() and found
+
+
+def test_strangers_who_share_one_popular_friend_are_not_compared(spark, monkeypatch):
+    """Made-up users who all know user 0 and otherwise only people of their own."""
+    compared = []
+    monkeypatch.setattr(similar, "mutual_friend_counts", lambda pairs, _edges: compared.append(pairs.count()) or mutual_friend_counts(pairs, _edges))
+    rows = [(u, f) for u in range(1, 1500) for f in (0, 10_000 + 3 * u, 10_001 + 3 * u, 10_002 + 3 * u)]
+    assert similar_users(spark.createDataFrame(rows, "user_id long, friend_id long")).isEmpty()
+    assert compared == [0]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 
@@ -40,6 +41,21 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/amicus/{name}-{uuid.uuid4().hex}"
 
 
+def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
+    """The folder that a job keeps between runs over the same ``inputs``, under the shared folder.
+
+    It follows from the paths of the inputs, their sizes and when they were last changed, so a later run
+    finds what an earlier one stored, and other or changed input never meets it.
+    """
+    said = []
+    for one in inputs:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(one)
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        size, status = fs.getContentSummary(path), fs.getFileStatus(path)
+        said.append((one, size.getLength(), size.getFileCount(), status.getModificationTime()))
+    return f"{shared_folder(spark)}/amicus/jobs/{job}-{sha256(repr(said).encode()).hexdigest()[:32]}"
+
+
 class RoundTables:
     """Write each round of an iterative job as a table under the shared folder and read it back.
 

@@ -6,6 +6,8 @@ earlier is replaced, so a job that dies while writing leaves a version that all
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 PREFIX = "version="
@@ -55,3 +57,20 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame:
     if folder is None:
         raise FileNotFoundError(f"no complete version in {root}")
     return spark.read.parquet(folder)
+
+
+def complete_batches(spark: SparkSession, root: str) -> dict[int, str]:
+    """Folders of the batches written completely by :func:`write_batch`, by number."""
+    path, fs = _open(spark, root)
+    names = sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
+    found: dict[int, str] = {}
+    for name in names:
+        number = int(name.rpartition("_")[0])
+        if number not in found and folder_exists(spark, f"{root}/{name}/_SUCCESS"):
+            found[number] = f"{root}/{name}"
+    return found
+
+
+def write_batch(rows: DataFrame, root: str, number: int) -> None:
+    """Write ``rows`` as batch ``number`` of a table; what a stopped attempt left stays aside and is never read."""
+    rows.write.mode("errorifexists").parquet(f"{root}/{number}_{uuid.uuid4().hex}")

@@ -10,18 +10,21 @@ from amicus.operators import graph as g
 from amicus.operators import history as h
 from amicus.operators import mutual as m
 from amicus.plans import inputs
-from amicus.session import materialize, scratch_path
+from amicus.session import materialize
+from amicus.sources import ADJACENCY_LINES, FRIENDSHIP_CHANGES
 from amicus.sources.versions import latest_version, read_latest, write_version
 
 
 def dedupe_friendship_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Each valid change once, with a normalised action."""
-    return c.dedupe_friendship_changes(inputs.friendship_changes(spark, folder))
+    """Each valid change once, with a normalised action, written as a table."""
+    clean = c.dedupe_friendship_changes(inputs.friendship_changes(spark, folder))
+    return inputs.kept(clean, "clean-changes", folder, FRIENDSHIP_CHANGES)
 
 
 def late_friendship_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Changes that arrived more than two hours after they happened."""
-    return c.late_friendship_changes(inputs.friendship_changes(spark, folder))
+    """Changes that arrived more than two hours after they happened, set aside in a table."""
+    late = c.late_friendship_changes(inputs.friendship_changes(spark, folder))
+    return inputs.kept(late, "late-changes", folder, FRIENDSHIP_CHANGES)
 
 
 class ChangedGraph:
@@ -42,7 +45,7 @@ def apply_friendship_changes(spark: SparkSession, folder: str) -> DataFrame:
     The changes are merged into a stored pair state, from which the lists are then read.
     """
     cg = ChangedGraph(spark, folder)
-    state_root = scratch_path(spark, "friendship-state")
+    state_root = inputs.kept_folder(spark, "friendship-state", folder, ADJACENCY_LINES, FRIENDSHIP_CHANGES)
     upsert_friendship_changes(spark, state_root, inputs.friendship_changes(spark, folder), cg.before.pairs)
     return stored_graph(spark, state_root, cg.users)
 

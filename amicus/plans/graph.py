@@ -10,6 +10,7 @@ from amicus.operators import mutual as m
 from amicus.operators import triangles as t
 from amicus.plans import inputs
 from amicus.session import materialize
+from amicus.sources import ADJACENCY_LINES, PAIR_REQUESTS
 
 # The five pairs the original mutual-friends job reports.
 FIXED_PAIRS = [(0, 4), (20, 22939), (1, 29826), (6222, 19272), (28041, 28056)]
@@ -99,10 +100,11 @@ def mutual_friends_for_pairs(spark: SparkSession, folder: str, pairs=FIXED_PAIRS
 
 
 def mutual_friends_for_requested_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Mutual friends for every requested pair that are friends."""
+    """Mutual friends for every requested pair that are friends, written as a table."""
     gr = inputs.Graph.read(spark, folder)
     requested = m.normalize_requests(inputs.pair_requests(spark, folder)).select("user_a", "user_b").distinct()
-    return m.mutual_friends_of(gr.accepted, requested)
+    found = m.mutual_friends_of(gr.accepted, requested)
+    return inputs.kept(found, "requested-mutual-friends", folder, ADJACENCY_LINES, PAIR_REQUESTS)
 
 
 def friend_chains_for_requested_pairs(spark: SparkSession, folder: str) -> DataFrame:

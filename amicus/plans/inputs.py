@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from amicus.operators import graph
+from amicus.session import job_folder
 from amicus.sources import (
     ADJACENCY_LINES,
     BUSINESS_LINES,
@@ -19,6 +20,8 @@ from amicus.sources import (
     parse_reviews,
     read_table,
 )
+from amicus.sources.tables import table_path
+from amicus.sources.versions import write_version
 
 
 class Graph:
@@ -38,6 +41,16 @@ class Graph:
         return cls(read_table(spark, folder, ADJACENCY_LINES))
 
 
+def kept_folder(spark: SparkSession, job: str, folder: str, *tables: str) -> str:
+    """The folder that a job over these tables keeps from run to run, see :func:`amicus.session.job_folder`."""
+    return job_folder(spark, job, *[table_path(folder, t) for t in tables])
+
+
+def kept(rows: DataFrame, job: str, folder: str, *tables: str) -> DataFrame:
+    """``rows`` stored in the job's folder, in place of what an earlier run stored there, and read back."""
+    return write_version(rows, kept_folder(rows.sparkSession, job, folder, *tables))
+
+
 def adjacency_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, ADJACENCY_LINES)
 

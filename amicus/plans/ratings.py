@@ -10,6 +10,7 @@ from amicus.operators import fair_ratings, search
 from amicus.operators import ratings as r
 from amicus.operators import reviews as rv
 from amicus.plans import inputs
+from amicus.sources import BUSINESS_LINES, REVIEW_LINES
 
 LOCALITY = "palo alto"
 
@@ -93,8 +94,8 @@ def unreviewed_businesses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    """Reviews of ids without a record."""
-    return r.orphan_reviews(*_both(spark, folder))
+    """Reviews of ids without a record, set aside in a table."""
+    return inputs.kept(r.orphan_reviews(*_both(spark, folder)), "orphan-reviews", folder, REVIEW_LINES, BUSINESS_LINES)
 
 
 def businesses_matching(spark: SparkSession, folder: str) -> DataFrame:

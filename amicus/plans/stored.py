@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 from amicus import sources
 from amicus.operators import graph as g
 from amicus.operators import ratings as r
+from amicus.operators import mutual as m
 from amicus.plans import inputs
-from amicus.session import scratch_path
+from amicus.plans.graph import FIXED_PAIRS, fixed_pairs_frame
+from amicus.plans.ratings import LOCALITY
+from amicus.session import materialize
 from amicus.sources.versions import latest_version, new_version
 
+TEXT_TABLES = (sources.ADJACENCY_LINES, sources.REVIEW_LINES, sources.BUSINESS_LINES)
 CODED_JOB_TEXT = "coded_third_job"
 
 
@@ -71,10 +75,66 @@ def read_stored_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def build_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Load a folder's text lines into stored tables under the shared folder; returns their row counts."""
+    """Load a folder's text lines into stored tables under the shared folder; returns their row counts.
+
+    The tables lie in a folder that follows from the input, where a rerun replaces them and later jobs
+    find them, see :func:`tables_folder`.
+    """
     return store_tables(
         inputs.adjacency_lines(spark, folder),
         inputs.review_lines(spark, folder),
         inputs.business_lines(spark, folder),
-        scratch_path(spark, "stored-tables"),
+        tables_folder(spark, folder),
     )
+
+
+def tables_folder(spark: SparkSession, folder: str) -> str:
+    """Where the stored tables of a folder's text lines lie."""
+    return inputs.kept_folder(spark, "stored-tables", folder, *TEXT_TABLES)
+
+
+def answer_jobs(spark: SparkSession, root: str, pairs=FIXED_PAIRS, locality: str = LOCALITY) -> DataFrame:
+    """(job, subject, detail, score): the answers of the four text jobs from the stored tables in ``root``.
+
+    Each job's answers are also written in its text layout, see :func:`read_answers`. The stored tables
+    stay as they are.
+    """
+    adjacency, reviews, businesses = (read_stored_table(spark, root, t) for t in ("adjacency", "reviews", "businesses"))
+    listed = adjacency.select("user_id", F.explode("friends").alias("friend_id"))
+    pair = F.concat_ws(",", "user_a", "user_b")
+    answers = [
+        m.mutual_friends_of(adjacency.withColumnRenamed("friends", "friend_ids"), fixed_pairs_frame(spark, pairs), bounded=True).select(
+            pair.alias("pair"), "mutual"
+        ),
+        m.top_pairs(m.mutual_friend_counts(g.friend_pairs(listed), listed)).select(pair.alias("pair"), "n_mutual"),
+        r.top_rated_businesses(reviews, businesses),
+        r.user_ratings_in_locality(reviews, businesses, locality),
+    ]
+    shapes = [
+        ("pair", F.array_join("mutual", ","), F.size("mutual")),
+        ("pair", F.lit(""), F.col("n_mutual")),
+        ("business_id", F.concat_ws("\t", "address", "categories"), F.col("avg_stars")),
+        ("user_id", F.lit(""), F.col("avg_stars")),
+    ]
+    version, found = new_version(spark, f"{root}/answers"), []
+    for job, (answer, (subject, detail, score)) in enumerate(zip(answers, shapes, strict=True), 1):
+        answer = materialize(answer.coalesce(1) if job in (2, 3) else answer, "answers")  # ranked ones keep their order
+        sources.write_tab_separated(answer, f"{version}/{job}")
+        found.append(answer.select(F.lit(job).alias("job"), F.col(subject).alias("subject"), detail.alias("detail"), score.cast("double").alias("score")))
+    return reduce(DataFrame.unionByName, found)
+
+
+def read_answers(spark: SparkSession, root: str, job: int) -> DataFrame:
+    """The lines that the last :func:`answer_jobs` wrote for a job from 1 to 4."""
+    version = latest_version(spark, f"{root}/answers", "4/_SUCCESS")
+    if version is None:
+        raise FileNotFoundError(f"no answers in {root}")
+    return sources.read_text_lines(spark, f"{version}/{job}")
+
+
+def answers_from_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The answers of the four text jobs from tables that an earlier load stored; without any, it loads them first."""
+    root = tables_folder(spark, folder)
+    if latest_version(spark, root, "contents/_SUCCESS") is None:
+        build_stored_tables(spark, folder)
+    return answer_jobs(spark, root)

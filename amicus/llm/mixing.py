@@ -2,13 +2,13 @@
 
 A softmax classifier, learned from a labelled table, gives every document a probability for each
 domain. A document's tokens then count towards all domains in those shares. Every document gets a
-rate, the expected number of times it is used, and the rates minimise the squared relative distance
-between the expected tokens of each domain and their targets. Where many rates would do, those
-nearest to using every document once are taken.
+rate, the expected number of times it is used, and the rates minimise the squared distance between the
+expected tokens of each domain and their targets, by projected gradient from using every document once.
 
-Such rates are one plus a weighted sum of a document's shares, cut at the bounds, with one weight
-for each domain. Newton steps find the weights. A step needs the domain totals and their slopes
-alone, which every task sums over its part of a narrow table.
+A step moves every rate against the gradient and cuts it at the bounds. It needs the domain totals
+alone, which every task sums over its part of a narrow table. Steps are scaled by how much the domains
+share documents, so that such domains don't slow them down. The rates themselves are never stored on
+the way: they follow from the few numbers of each step so far.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ from amicus.llm.samples import first_by_hash
 from amicus.session import materialize
 
 SHAPES = 6
-# Cost of moving rates away from one, against that of missing the targets.
-UNEVEN = 1e-4
+# Steps end when they come nearer by less than this, as a change of the mean rate.
+STILL = 1e-4
 
 
 @cache
@@ -123,61 +123,79 @@ def _posteriors(spark, model: DomainModel, text: Column) -> Column:
     return predicted(text)
 
 
-def _rate(pull: np.ndarray, max_rate: float | None) -> Column:
-    """A document's rate when each domain pulls it up or down by its share."""
-    rate = F.lit(1.0)
-    for i, x in enumerate(pull):
-        rate = rate + F.get("shares", F.lit(i)) * F.lit(float(x))
-    rate = F.greatest(rate, F.lit(0.0))
-    return rate if max_rate is None else F.least(rate, F.lit(float(max_rate)))
+def _stepped(shares: np.ndarray, steps: list[np.ndarray], top: float) -> np.ndarray:
+    """The rates after some steps, each given by how far it goes for every domain."""
+    rate = np.full(len(shares), min(1.0, top))
+    for step in steps:
+        rate = np.clip(rate - shares @ step, 0, top)
+    return rate
 
 
-def _totals(scored: DataFrame, pulls: np.ndarray, max_rate: float | None) -> list[tuple[float, np.ndarray, np.ndarray]]:
-    """For each row of ``pulls`` a potential, its gradient (the domains' tokens) and its Hessian."""
-    n = pulls.shape[1]
-    top = np.inf if max_rate is None else max_rate
+def _gradient_steps(weighed: DataFrame, target: np.ndarray, top: float, tolerance: float) -> list[np.ndarray]:
+    """Steps that bring the domains' tokens to ``target``, or as near to it as the bounds allow.
 
-    def sums(batches):
-        out = np.zeros((len(pulls), 1 + n + n * n))
-        for batch in batches:
-            tokens = batch.column(0).to_numpy()
-            shares = batch.column(1).flatten().to_numpy().reshape(-1, n)
-            for row, pull in zip(out, pulls, strict=True):
-                wanted = 1 + shares @ pull
-                rate = np.clip(wanted, 0, top)
-                free = tokens * ((wanted > 0) & (wanted < top))
-                row[0] += tokens @ (rate * (wanted - rate / 2))
-                row[1 : n + 1] += (tokens * rate) @ shares
-                row[n + 1 :] += ((shares * free[:, None]).T @ shares).ravel()
-        yield pa.RecordBatch.from_arrays([pa.array([out.ravel()])], names=["sums"])
-
-    rows = scored.select("tokens", "shares").mapInArrow(sums, "sums array<double>").collect()
-    total = np.sum([r.sums for r in rows], axis=0).reshape(len(pulls), -1)
-    return [(row[0], row[1 : n + 1], row[n + 1 :].reshape(n, n)) for row in total]
-
-
-def _fit_pull(scored: DataFrame, have: np.ndarray, target: np.ndarray, max_rate: float | None, tolerance: float) -> np.ndarray:
-    """The pull of each domain that brings the totals from ``have`` to ``target``, or nearest to it."""
-    scale = np.maximum(have, 1.0)
-
-    def costs(pulls: np.ndarray):
-        for x, (potential, tokens, slopes) in zip(pulls, _totals(scored, pulls, max_rate), strict=True):
-            even = UNEVEN * scale * x
-            yield potential - target @ x + even @ x / 2, x, tokens - target + even, slopes + np.diag(UNEVEN * scale)
-
-    cost, pull, gap, slopes = next(costs(np.zeros((1, len(have)))))
-    while (np.abs(gap) > tolerance * scale).any():
-        step = np.linalg.solve(slopes, -gap)
-        best = min(costs(pull + step * 0.5 ** np.arange(20)[:, None]), key=lambda x: x[0])
-        if best[0] >= cost:  # as near as floating point gets
+    A step goes along the gradient, scaled by how the domains overlap: over all documents, which never
+    goes too far, or over those whose rates are free to move, which gets there sooner. Several lengths
+    are tried in one pass over the documents, and the one that comes nearest is taken.
+    """
+    n = len(target)
+
+    def totals(steps: list[np.ndarray], tries: list[np.ndarray]) -> np.ndarray:
+        """For each try all tokens by domain, the overlap of documents within the bounds, and that of all."""
+
+        def sums(batches):
+            out = np.zeros((len(tries), n + 2 * n * n))
+            for batch in batches:
+                tokens = batch.column(0).to_numpy()
+                shares = batch.column(1).flatten().to_numpy().reshape(-1, n)
+                held, rate = shares * tokens[:, None], _stepped(shares, steps, top)
+                for row, step in zip(out, tries, strict=True):
+                    now = np.clip(rate - shares @ step, 0, top)
+                    free = (now > 0) & (now < top)
+                    row += np.concatenate([now @ held, (held[free].T @ shares[free]).ravel(), (held.T @ shares).ravel()])
+            yield pa.RecordBatch.from_arrays([pa.array([out.ravel()])], names=["sums"])
+
+        rows = weighed.mapInArrow(sums, "sums array<double>").collect()
+        return np.sum([r.sums for r in rows], axis=0).reshape(len(tries), -1)
+
+    steps: list[np.ndarray] = []
+    now = totals(steps, [np.zeros(n)])[0] if not weighed.isEmpty() else np.zeros(n + 2 * n * n)
+    overlap = now[n + n * n :].reshape(n, n)
+    scale, tokens = np.linalg.pinv(overlap, rcond=1e-9, hermitian=True), overlap.sum()
+
+    def distance(row: np.ndarray) -> float:
+        return float(np.sqrt(max((row[:n] - target) @ scale @ (row[:n] - target), 0) / tokens))
+
+    while tokens > 0 and (np.abs(now[:n] - target) > tolerance * np.maximum(target, tokens / n / 10)).any():
+        gradient, free = scale @ (now[:n] - target), now[n : n + n * n].reshape(n, n)
+        tries = [gradient, 4 * gradient]
+        if free.any():
+            sooner = np.linalg.solve(free + 1e-6 * np.trace(free) * np.eye(n), now[:n] - target)
+            tries += [sooner * 0.5**i for i in range(8)]
+        found = totals(steps, tries)
+        best = min(range(len(tries)), key=lambda i: distance(found[i]))
+        gained = distance(now) - distance(found[best])
+        if gained > 0:
+            now = found[best]
+            steps.append(tries[best])
+        if gained < STILL:
             break
-        cost, pull, gap, slopes = best
-    return pull
+    return steps
+
+
+def _rates(steps: list[np.ndarray], top: float, n: int) -> Column:
+    """Every document's rate from its shares."""
+
+    @F.arrow_udf("double")
+    def rate(shares: pa.Array) -> pa.Array:
+        return pa.array(_stepped(shares.flatten().to_numpy().reshape(-1, n), steps, top))
+
+    return rate("shares")
 
 
 def mix_to_weights(
     docs: DataFrame,
-    model: DomainModel,
+    model: DomainModel | None,
     weights: dict[str, float],
     key: str = "doc_id",
     text: str = "text",
@@ -192,35 +210,40 @@ def mix_to_weights(
     budget is the corpus's own size, or with ``max_rate`` the most that the scarcest domain allows.
     Domains in ``at_most`` don't count for that: their weights are upper bounds, and where they have
     less, all of it is used and the others keep what is theirs.
-    The fit ends when no domain is further than ``tolerance`` of its tokens from the best totals.
+    The fit ends when no domain is further than ``tolerance`` of its target from it, or when the rates
+    stand still because the bounds allow nothing nearer. Without a model, or one that knows no domain
+    with a weight, nothing tells documents apart: all have the rate 1.
     ``copies`` is the rate, rounded up or down at random by key so that its mean is the rate. A null
     text has no tokens and counts as an empty one.
     """
     spark = docs.sparkSession
-    total_weight = sum(weights.get(d, 0.0) for d in model.domains)
-    if total_weight <= 0:
-        raise ValueError(f"no weight for any of the domains {model.domains}")
-    want = np.array([weights.get(d, 0.0) for d in model.domains]) / total_weight
-    tokens = F.size(F.split(F.btrim(F.coalesce(F.col(f"`{text}`"), F.lit(""))), r"\s+"))
+    domains = model.domains if model else []
+    total_weight = sum(weights.get(d, 0.0) for d in domains)
+    want = np.array([weights.get(d, 0.0) for d in domains]) / (total_weight or 1.0)
+    tokens = F.size(F.split(F.btrim(F.coalesce(F.col(f"`{text}`"), F.lit("")), F.lit(" \t\n\r\x0b\x0c")), r"\s+"))
     scored = materialize(
         docs.select(
             F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
             F.when(F.col(f"`{text}`").rlike(r"\S"), tokens).otherwise(0).cast("double").alias("tokens"),
-            _posteriors(spark, model, F.col(f"`{text}`")).alias("shares"),
+            (_posteriors(spark, model, F.col(f"`{text}`")) if model else F.array().cast("array<double>")).alias("shares"),
         ),
         "domain-shares",
     )
 
-    sums = [F.sum(F.col("tokens") * F.get("shares", F.lit(i))) for i in range(len(want))]
-    have = np.array([x or 0.0 for x in scored.agg(*sums).first()])
-    budget = have.sum()
-    if max_rate is not None:
-        bounding = [w > 0 and d not in at_most for d, w in zip(model.domains, want, strict=True)]
-        budget = max_rate * min(have[bounding] / want[bounding], default=budget)
-    target = budget * want if max_rate is None else np.minimum(budget * want, max_rate * have)
-    pull = _fit_pull(scored, have, target, max_rate, tolerance) if budget > 0 else np.zeros(len(want))
+    steps: list[np.ndarray] = []
+    top = np.inf if max_rate is None else max_rate
+    if total_weight > 0:
+        weighed = materialize(scored.select("tokens", "shares"), "domain-tokens")
+        sums = [F.sum(F.col("tokens") * F.get("shares", F.lit(i))) for i in range(len(want))]
+        have = np.array([x or 0.0 for x in weighed.agg(*sums).first()])
+        budget = have.sum()
+        if max_rate is not None:
+            bounding = [w > 0 and d not in at_most for d, w in zip(domains, want, strict=True)]
+            budget = max_rate * min(have[bounding] / want[bounding], default=budget)
+        target = budget * want if max_rate is None else np.minimum(budget * want, max_rate * have)
+        steps = _gradient_steps(weighed, target, top, tolerance)
     uniform = F.xxhash64(F.lit(seed), F.col("row")[key]) / F.lit(2.0**64) + 0.5
-    mixed = scored.withColumn("rate", _rate(pull, max_rate))
+    mixed = scored.withColumn("rate", _rates(steps, top, len(want)) if steps else F.lit(min(1.0, top)))
     return mixed.withColumn("copies", F.floor(F.col("rate") + uniform).cast("int"))
 
 

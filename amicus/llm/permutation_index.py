@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from amicus.llm.samples import first_by_hash
 from amicus.session import materialize
 
 
@@ -57,6 +58,42 @@ def search_cell(vectors, orders, ids, query_vectors, query_orders, pivots: int,
         yield q, ids[some[best]], score[best]
 
 
+# Files that a query reads, as a share of all, and the best share of each that is reranked. The last finds all.
+EFFORTS = ((1 / 8, 0.3), (1 / 8, 0.6), (1 / 4, 0.6), (1 / 2, 0.8), (1.0, 1.0))
+
+
+def least_effort(vectors: np.ndarray, pivots: np.ndarray, length: int, posted: int, k: int, recall: float) -> tuple[int, float]:
+    """(files read, share reranked): the first of ``EFFORTS`` that finds a share of ``recall`` among ``vectors``.
+
+    Every n-th vector is searched for, two hundred in all, and compared with a search through all others.
+    """
+    asked = np.arange(0, len(vectors), max(1, len(vectors) // 200))
+    k = min(k, len(vectors) - 1)
+    orders, ids = nearest_pivots(vectors, pivots, length), np.arange(len(vectors))
+    scores = vectors[asked] @ vectors.T
+    scores[np.arange(len(asked)), asked] = -np.inf
+    true = [set(row.tolist()) for row in np.argpartition(-scores, k - 1, axis=1)[:, :k]] if k > 0 else []
+    for files, share in EFFORTS:
+        probed = max(1, round(files * len(pivots)))
+        if files == 1 or not true:
+            break
+        found: list[dict[int, float]] = [{} for _ in asked]
+        for pivot in range(len(pivots)):
+            rows = np.flatnonzero((orders[:, :posted] == pivot).any(axis=1))
+            who = np.flatnonzero((orders[asked][:, :probed] == pivot).any(axis=1))
+            if len(rows) and len(who):
+                mine = asked[who]
+                for q, near, score in search_cell(vectors[rows], orders[rows], ids[rows], vectors[mine], orders[mine], len(pivots), share, k + 1):
+                    found[who[q]].update(zip(near.tolist(), score.tolist(), strict=True))
+        hits = 0
+        for one, best, own in zip(found, true, asked.tolist(), strict=True):
+            one.pop(own, None)
+            hits += len(best & set(sorted(one, key=one.get, reverse=True)[:k]))
+        if hits >= recall * k * len(asked):
+            break
+    return probed, share
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     is_query,
@@ -66,8 +103,8 @@ def nearest_neighbours(
     pivots: int = 128,
     length: int = 32,
     posted: int = 8,
-    probed: int = 16,
-    share: float = 0.3,
+    recall: float = 0.95,
+    sample_rows: int = 8000,
     cell_rows: int = 20_000,
 ) -> DataFrame:
     """(query_id, rank, key, score): the ``k`` nearest found for every row that ``is_query`` selects.
@@ -75,9 +112,11 @@ def nearest_neighbours(
     Nearness is the inner product in double precision; ties go to the smaller key, and a query is
     no neighbour of itself. Vectors that are null, all zero or hold a null or non-finite component
     take no part, nor do those whose length differs from the most common one. The pivots are a
-    bounded sample of the vectors; every vector is posted in the files of its ``posted`` nearest, and
-    a query reads those of its ``probed`` nearest and reranks the best ``share`` of each cell. The
-    defaults suit vectors without clusters; clustered ones need a smaller share and fewer files.
+    bounded sample of the vectors; every vector is posted in the files of its ``posted`` nearest.
+
+    How many files a query reads, and how much of each it reranks, depends on how the vectors lie: a
+    sample of at most ``sample_rows`` is searched with ever more effort until ``recall`` of its true
+    neighbours are found. If nothing less does, queries look at all vectors.
     """
     spark = vectors.sparkSession
     usable = vectors.select(F.col(key).alias("id"), F.col(vector).alias("vector"), is_query.alias("asks")).where(
@@ -98,10 +137,16 @@ def nearest_neighbours(
         .withColumn("class", F.element_at("ids", 1)),
         "distinct-vectors",
     )
-    chosen = classes.orderBy(F.xxhash64("class"), "class").limit(pivots).select("vector").collect()
-    sample = np.array([r.vector for r in chosen], np.float64)
-    n_pivots, length = len(sample), min(length, len(sample))
-    shared = spark.sparkContext.broadcast(sample / np.linalg.norm(sample, axis=1, keepdims=True))
+    chosen = first_by_hash(classes, "class", sample_rows).select("class", "vector").toArrow().sort_by("class")
+    if not chosen.num_rows:
+        return spark.createDataFrame([], result)
+    flat = chosen["vector"].combine_chunks().flatten().to_numpy().astype(np.float64)
+    sample = np.random.default_rng(0).permutation(flat.reshape(chosen.num_rows, -1))
+    directions = sample[:pivots] / np.linalg.norm(sample[:pivots], axis=1, keepdims=True)
+    n_pivots, length = len(directions), min(length, len(directions))
+    probed, share = least_effort(sample, directions, length, posted, k, recall)
+    length = max(length, min(probed, n_pivots))
+    shared = spark.sparkContext.broadcast(directions)
 
     @F.arrow_udf("array<smallint>")
     def order(column: pa.Array) -> pa.Array:

@@ -196,7 +196,7 @@ def test_neighbours_against_all_vectors(spark):
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     rows += [(1000, None), (1020, [0.0] * 8), (1040, [float("nan")] * 8), (1060, [None] * 8), (1080, [1.0])]
     frame = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
-    found = permutation_index.nearest_neighbours(frame, F.col("vec_id") % 20 == 0, k=5, share=0.5, cell_rows=100).toPandas()
+    found = permutation_index.nearest_neighbours(frame, F.col("vec_id") % 20 == 0, k=5, cell_rows=100).toPandas()
     assert sorted(found.query_id.unique()) == list(range(0, 600, 20))
     hits = 0
     for query, one in found.groupby("query_id"):

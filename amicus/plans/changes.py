@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from amicus.operators import changes as c
 from amicus.operators import graph as g
 from amicus.operators import history as h
 from amicus.operators import mutual as m
+from amicus.operators import news
 from amicus.plans import inputs
+from amicus.plans.graph import SEPARATION_SOURCE
 from amicus.session import materialize
 from amicus.sources import ADJACENCY_LINES, FRIENDSHIP_CHANGES
 from amicus.sources.versions import latest_version, read_latest, write_version
@@ -61,6 +65,18 @@ def mutual_friends_when_befriended(spark: SparkSession, folder: str) -> DataFram
     return h.mutual_friends_at_start(friendship_history(spark, folder))
 
 
+# The news starts on the first day of the change feed.
+NEWS_START = datetime.fromisoformat("2026-03-01T00:00:00+00:00")
+
+
+def earliest_news_arrival(spark: SparkSession, folder: str) -> DataFrame:
+    """When news from user 0 can first reach everyone else, passed on among friends of the time."""
+    cg = ChangedGraph(spark, folder)
+    periods = materialize(h.friendship_periods(cg.before.pairs, cg.changes), "friendship-history")
+    known = cg.before.users.unionByName(g.pair_edges(periods).select("user_id"))
+    return news.earliest_arrival(known, periods, SEPARATION_SOURCE, NEWS_START)
+
+
 def degree_change_per_user(spark: SparkSession, folder: str) -> DataFrame:
     """Users whose number of friends differs before and after the changes."""
     cg = ChangedGraph(spark, folder)

@@ -197,6 +197,13 @@ def k_core_numbers(spark: SparkSession, folder: str) -> DataFrame:
     return traversal.core_numbers(gr.users, gr.edges)
 
 
+def friendship_strength(spark: SparkSession, folder: str) -> DataFrame:
+    """How close a circle of shared friends holds each friendship."""
+    from amicus.operators import circles
+
+    return circles.friendship_strength(inputs.Graph.read(spark, folder).edges)
+
+
 def label_propagation_communities(spark: SparkSession, folder: str) -> DataFrame:
     """Communities by label propagation."""
     from amicus.operators import traversal

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from amicus.operators import fair_ratings, search
 from amicus.operators import ratings as r
 from amicus.operators import reviews as rv
+from amicus.operators.dense_groups import dense_groups, praise_pairs
 from amicus.plans import inputs
 from amicus.sources import BUSINESS_LINES, REVIEW_LINES
 
@@ -173,3 +174,8 @@ def co_reviewed_business_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return top.select(
         F.col("a").alias("business_a"), F.col("b").alias("business_b"), F.col("n").alias("n_users")
     )
+
+
+def suspicious_reviewer_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Users who give the same businesses top ratings, unusually densely, as paid reviewers do."""
+    return dense_groups(praise_pairs(inputs.reviews(spark, folder)))

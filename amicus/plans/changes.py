@@ -35,7 +35,7 @@ class ChangedGraph:
     """The graph before and after the change feed."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.before = inputs.Graph.read(spark, folder)
+        self.before = inputs.Graph.read(spark, folder, stored=True)
         self.changes = c.dedupe_friendship_changes(inputs.friendship_changes(spark, folder))
         self.state = c.merge_pair_state(c.pair_state(self.before.pairs), self.changes)
         self.pairs = c.state_pairs(self.state)

@@ -28,7 +28,7 @@ def symmetric_adjacency(spark: SparkSession, folder: str) -> DataFrame:
 
 def friendless_users(spark: SparkSession, folder: str) -> DataFrame:
     """Heads whose lines name nobody, with how many others name them."""
-    gr = inputs.Graph.read(spark, folder)
+    gr = inputs.Graph.read(spark, folder, stored=True)
     return g.friendless_users(gr.listing, gr.listed)
 
 
@@ -45,7 +45,7 @@ def adjacency_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_degrees(spark: SparkSession, folder: str) -> DataFrame:
     """Symmetric degree and listed count of every user."""
-    gr = inputs.Graph.read(spark, folder)
+    gr = inputs.Graph.read(spark, folder, stored=True)
     return g.user_degrees(gr.users, gr.edges, gr.listed)
 
 
@@ -66,13 +66,13 @@ def approx_degree_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def mutual_friends(spark: SparkSession, folder: str) -> DataFrame:
     """Every friendship with the ids both ends list."""
-    gr = inputs.Graph.read(spark, folder)
+    gr = inputs.Graph.read(spark, folder, stored=True)
     return m.mutual_friend_sets(gr.pairs, gr.listed)
 
 
 def mutual_friend_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every friendship with the number of ids both ends list."""
-    gr = inputs.Graph.read(spark, folder)
+    gr = inputs.Graph.read(spark, folder, stored=True)
     return m.mutual_friend_counts(gr.pairs, gr.listed)
 
 
@@ -216,7 +216,7 @@ def _coded_lines(spark: SparkSession, folder: str):
     from amicus.operators import as_coded
     from amicus.sources import classify_adjacency_lines
 
-    return as_coded.coded_lines(classify_adjacency_lines(inputs.adjacency_lines(spark, folder)))
+    return materialize(as_coded.coded_lines(classify_adjacency_lines(inputs.adjacency_lines(spark, folder))), "coded-lines")
 
 
 def mutual_friends_as_coded(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from amicus.operators import graph
-from amicus.session import job_folder
+from amicus.session import job_folder, materialize
 from amicus.sources import (
     ADJACENCY_LINES,
     BUSINESS_LINES,
@@ -25,20 +25,25 @@ from amicus.sources.versions import write_version
 
 
 class Graph:
-    """The friendship graph of an adjacency_lines table in edge form."""
+    """The friendship graph of an adjacency_lines table in edge form.
 
-    def __init__(self, lines: DataFrame):
+    The optimizer prunes and filters each use of a relation in its own way, so a query that uses several
+    would parse the text for each of them. With ``stored`` the text is parsed once, and the
+    distinct listings are kept as a table that all the relations read.
+    """
+
+    def __init__(self, lines: DataFrame, stored: bool = False):
         self.lines = lines
         self.accepted = accepted_adjacency_lines(lines)
-        self.listing = listing(self.accepted)
+        self.listing = materialize(listing(self.accepted), "listing") if stored else listing(self.accepted)
         self.listed = listed_edges(self.listing)
         self.pairs = graph.friend_pairs(self.listed)
         self.edges = graph.pair_edges(self.pairs)
         self.users = graph.graph_users(self.listing)
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> "Graph":
-        return cls(read_table(spark, folder, ADJACENCY_LINES))
+    def read(cls, spark: SparkSession, folder: str, stored: bool = False) -> "Graph":
+        return cls(read_table(spark, folder, ADJACENCY_LINES), stored)
 
 
 def kept_folder(spark: SparkSession, job: str, folder: str, *tables: str) -> str:

@@ -23,11 +23,11 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amicus.functions.text import rows_where
 from amicus.operators import mutual as m
 from amicus.operators import ratings as r
 from amicus.operators.graph import friend_pairs
 from amicus.plans.graph import FIXED_PAIRS, fixed_pairs_frame
+from amicus.session import materialize
 from amicus.sources import (
     classify_adjacency_lines,
     classify_business_lines,
@@ -45,9 +45,12 @@ REFUSE = "errorifexists"
 REPLACE = "overwrite"
 
 
-def _quarantine(classified: DataFrame, path: str, name: str) -> None:
-    rejected = rows_where(classified, F.col("reason").isNotNull(), ["line", "reason"])
-    write_version(rejected, f"{path.rstrip('/')}/{name}")
+def _checked(classified: DataFrame, columns: list[str], quarantine: str, name: str) -> DataFrame:
+    """Accepted rows of an input; its rejected lines go to the quarantine. Both come from one parse."""
+    rejected = F.col("reason").isNotNull()
+    parsed = materialize(classified.select(F.when(rejected, F.col("line")).alias("line"), "reason", *columns), name)
+    write_version(parsed.where(rejected).select("line", "reason"), f"{quarantine.rstrip('/')}/{name}")
+    return parsed.where(~rejected).select(*columns)
 
 
 def rejected_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -64,26 +67,19 @@ def _refuse_existing(spark: SparkSession, output_path: str) -> None:
         raise FileExistsError(f"the output folder {output_path} exists already")
 
 
-def _accepted(classified: DataFrame, columns) -> DataFrame:
-    return rows_where(classified, F.col("reason").isNull(), columns)
-
-
 def _adjacency(spark: SparkSession, path: str, quarantine: str) -> DataFrame:
-    classified = classify_adjacency_lines(read_text_lines(spark, path))
-    _quarantine(classified, quarantine, "adjacency_lines")
-    return _accepted(classified, ["user_id", "friend_ids"])
+    lines = read_text_lines(spark, path)
+    return _checked(classify_adjacency_lines(lines), ["user_id", "friend_ids"], quarantine, "adjacency_lines")
 
 
 def _reviews(spark: SparkSession, path: str, quarantine: str) -> DataFrame:
-    classified = classify_review_lines(read_text_lines(spark, path))
-    _quarantine(classified, quarantine, "review_lines")
-    return _accepted(classified, REVIEW_COLUMNS)
+    lines = read_text_lines(spark, path)
+    return _checked(classify_review_lines(lines), REVIEW_COLUMNS, quarantine, "review_lines")
 
 
 def _businesses(spark: SparkSession, path: str, quarantine: str) -> DataFrame:
-    classified = classify_business_lines(read_text_lines(spark, path))
-    _quarantine(classified, quarantine, "business_lines")
-    return _accepted(classified, BUSINESS_COLUMNS)
+    lines = read_text_lines(spark, path)
+    return _checked(classify_business_lines(lines), BUSINESS_COLUMNS, quarantine, "business_lines")
 
 
 def _pair_key() -> F.Column:

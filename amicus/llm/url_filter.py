@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from amicus.llm.samples import first_by_hash
@@ -22,10 +22,11 @@ from amicus.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+FOLDS = 8
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 FEATURES = [
     "url_length", "host_length", "path_length", "depth", "labels", "digits", "hyphens", "entropy",
-    "parameters", "suffix_rows", "suffix_blocked",
+    "parameters", "suffix_blocked",
 ]
 
 
@@ -81,6 +82,25 @@ def lexical_features(url: Column, host: Column, path: Column) -> list[Column]:
     ]
 
 
+def suffix_statistics(urls: DataFrame) -> DataFrame:
+    """(suffix, fold, suffix_blocked): the suffix's share of blocked urls among the labelled ones outside the fold.
+
+    A url's fold follows from its text. So neither its own label nor that of a copy is among its
+    features, and the trees can't read the answer off them. Without labels in other folds the share is 1/2.
+    A suffix's size is no feature: with labels for few suffixes it would only tell them apart.
+    """
+    per_fold = urls.groupBy("suffix", "fold").agg(
+        F.coalesce(F.sum("blocked"), F.lit(0.0)).alias("blocked"), F.count("blocked").alias("labelled")
+    )
+    whole = Window.partitionBy("suffix")
+    elsewhere = {c: F.sum(c).over(whole) - F.col(c) for c in ("blocked", "labelled")}
+    return per_fold.select(
+        "suffix",
+        "fold",
+        ((elsewhere["blocked"] + 1) / (elsewhere["labelled"] + 2)).alias("suffix_blocked"),
+    )
+
+
 def judge_urls(
     pages: DataFrame,
     rules: dict[str, str],
@@ -105,12 +125,9 @@ def judge_urls(
     ruled = named.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     ruled = ruled.withColumn("blocked", (verdict_of[F.col("rule")] == BLOCK).cast("double") if rules else F.lit(None).cast("double"))
     ruled = ruled.withColumn("suffix", F.substring_index("host", ".", -1))
-    suffixes = ruled.groupBy("suffix").agg(
-        F.log2(F.count(F.lit(1)) + F.lit(1.0)).alias("suffix_rows"),
-        ((F.coalesce(F.sum("blocked"), F.lit(0.0)) + 1) / (F.count("blocked") + 2)).alias("suffix_blocked"),
-    )
-    described = ruled.join(suffixes, "suffix").select(
-        "key", "host", "path", "rule", "blocked", "suffix_rows", "suffix_blocked",
+    ruled = ruled.withColumn("fold", F.pmod(F.xxhash64("url"), F.lit(FOLDS)))
+    described = ruled.join(suffix_statistics(ruled), ["suffix", "fold"]).select(
+        "key", "host", "path", "rule", "blocked", "suffix_blocked",
         *lexical_features(F.col("url"), F.col("host"), F.col("path")),
     )
     sample = materialize(

@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from amicus.plans import changes, inputs, ratings
+from amicus.plans import changes, inputs, ratings, streams
 from amicus.streaming import changes as sc
 from amicus.streaming import reviews as sr
 from tests.conftest import folder, normalize, spark_rows
@@ -75,6 +75,32 @@ def test_user_locality_and_top_rated_streams(spark, landing):
     assert got_top == want_top
 
 
+@pytest.mark.parametrize(
+    ("streamed", "batch"),
+    [
+        (streams.stream_business_ratings, ratings.business_avg_rating),
+    ],
+)
+def test_streams_over_a_table_of_several_files(spark, streamed, batch):
+    """A table may be a folder of files as well as a single one."""
+    work = tempfile.mkdtemp(prefix="amicus-files-", dir="/tmp")
+    for table in ("review_lines", "business_lines"):
+        rows = spark.read.parquet(f"{folder('sf0.001')}/{table}.parquet")
+        rows.repartition(2).write.parquet(f"{work}/{table}.parquet")
+    assert normalize(spark_rows(streamed(spark, work)), False) == normalize(spark_rows(batch(spark, work)), False)
+
+
+def test_live_counts_over_a_table_of_several_files(spark):
+    work = tempfile.mkdtemp(prefix="amicus-files-", dir="/tmp")
+    for table in ("adjacency_lines", "friendship_changes"):
+        rows = spark.read.parquet(f"{folder('sf0.001')}/{table}.parquet")
+        rows.repartition(2).write.parquet(f"{work}/{table}.parquet")
+    got = streams.live_mutual_friend_counts(spark, work)
+    want = streams.live_mutual_friend_counts(spark, folder("sf0.001"))
+    assert want.count() > 0
+    assert normalize(spark_rows(got), False) == normalize(spark_rows(want), False)
+
+
 def test_hourly_windows_emitted_are_final(spark):
     path = folder("sf0.01")
     work = tempfile.mkdtemp(prefix="amicus-hourly-", dir="/tmp")

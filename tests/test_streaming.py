@@ -80,6 +80,7 @@ def test_user_locality_and_top_rated_streams(spark, landing):
     [
         (streams.stream_business_ratings, ratings.business_avg_rating),
         (streams.stream_top_rated_businesses, ratings.top_rated_businesses),
+        (streams.stream_user_ratings_in_locality, ratings.user_ratings_in_locality),
     ],
 )
 def test_streams_over_a_table_of_several_files(spark, streamed, batch):

@@ -9,9 +9,9 @@ that reached it. On irregular input that differs from the cleaned-graph answer:
     * a line without a list yields a single-id record that the counting job scores 1.
 
 Lines the original would crash on (non-numeric ids) are left out, as the parsers reject them.
-Intersections are computed without shipping lists: each pair expands only its shortest
-contributing line and checks each id against the pair's other lines with a semi join. Identical
-lines share a key, which changes nothing because intersecting a set with itself is a no-op.
+Of a pair's lines only the shortest is sent to the others, see :mod:`amicus.operators.overlap`. Lines
+and ids that are repeated count once, which changes nothing because intersecting a set with itself
+is a no-op.
 """
 
 from __future__ import annotations
@@ -21,66 +21,56 @@ from pyspark.sql import functions as F
 
 from amicus.functions.text import rows_where
 from amicus.operators.graph import empty_ids
+from amicus.operators.overlap import shared_members
+
+PAIR = ["user_a", "user_b"]
 
 
 def coded_lines(classified: DataFrame) -> DataFrame:
-    """Accepted lines as (line_key, user_id, items) with the listed ids exactly as written."""
+    """Accepted lines as (line_key, user_id, items), each different line once with the different ids it lists."""
     keyed = classified.withColumn("line_key", F.unhex(F.md5("line")))
     accepted = rows_where(keyed, F.col("reason").isNull(), ["line_key", "user_id", "friend_ids"])
-    return accepted.withColumnRenamed("friend_ids", "items")
-
-
-def _line_members(lines: DataFrame) -> DataFrame:
-    return lines.select("line_key", F.explode("items").alias("w")).distinct()
-
-
-def _contributions(lines: DataFrame) -> DataFrame:
-    exploded = lines.select("line_key", "user_id", F.explode("items").alias("s"))
-    return exploded.select(
-        F.least("user_id", "s").alias("user_a"), F.greatest("user_id", "s").alias("user_b"), "line_key"
-    ).distinct()
+    return accepted.dropDuplicates(["line_key"]).select(
+        "line_key", "user_id", F.array_distinct("friend_ids").alias("items")
+    )
 
 
-def coded_mutual_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(pairs with their number of contributing lines, (user_a, user_b, w) intersection rows)."""
-    sizes = lines.select("line_key", F.size(F.array_distinct("items")).alias("size")).distinct()
-    contrib = _contributions(lines)
-    pairs = (
-        contrib.join(sizes, "line_key")
-        .groupBy("user_a", "user_b")
-        .agg(
-            F.count(F.lit(1)).alias("n_lines"),
-            F.min(F.struct("size", "line_key")).alias("smallest"),
-        )
-        .select("user_a", "user_b", "n_lines", F.col("smallest.line_key").alias("line_key"))
+def _pair_lines(lines: DataFrame) -> DataFrame:
+    """(user_a, user_b, lines): the keys and sizes of the lines that reach each pair, the shortest first."""
+    u, s = F.col("user_id"), F.col("s")
+    listed = lines.select("line_key", "user_id", F.size("items").alias("size"), F.explode("items").alias("s"))
+    reached = listed.select(F.least(u, s).alias("user_a"), F.greatest(u, s).alias("user_b"), "size", "line_key")
+    by_size = F.sort_array(F.collect_list(F.struct("size", "line_key")))
+    return reached.repartition(*PAIR).groupBy(*PAIR).agg(by_size.alias("lines"))
+
+
+def _in_all_lines(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """(user_a, user_b, mutual) for pairs with several lines: the ids on all of them, null when there are none."""
+    pairs = pairs.where(F.size("lines") > 1)
+    n_others = F.size("lines") - 1
+    meetings = pairs.select(
+        *PAIR, n_others.alias("n_others"), F.col("lines")[0]["line_key"].alias("smaller"),
+        F.explode(F.slice("lines", F.lit(2), n_others)).alias("other"),
+    ).select(*PAIR, "n_others", "smaller", F.col("other.line_key").alias("larger"), F.col("other.size").alias("larger_size"))
+    members = lines.select(F.col("line_key").alias("id"), F.explode("items").alias("member"))
+    found = shared_members(meetings, members).groupBy(*PAIR).agg(
+        F.max("n_others").alias("n_others"), F.array_sort(F.flatten(F.collect_list("shared"))).alias("found")
     )
-    members = _line_members(lines)
-    candidates = pairs.join(members, "line_key").select("user_a", "user_b", "n_lines", "w", "line_key")
-    others = contrib.select("user_a", "user_b", F.col("line_key").alias("other_key"))
-    hits = (
-        candidates.join(others, ["user_a", "user_b"])
-        .where(F.col("other_key") != F.col("line_key"))
-        .join(
-            members.select(F.col("line_key").alias("other_key"), "w"), ["other_key", "w"], "left_semi"
-        )
-        .groupBy("user_a", "user_b", "w")
-        .agg(F.count(F.lit(1)).alias("hits"))
+    # Each other line brings an id at most once: one that all of them bring is there again n_others - 1 places on.
+    last = F.col("n_others") - 1
+    mutual = F.when(last == 0, F.col("found")).otherwise(
+        F.filter("found", lambda w, i: F.get(F.col("found"), i + last) == w)
     )
-    rows = (
-        candidates.join(hits, ["user_a", "user_b", "w"], "left")
-        .where(F.coalesce("hits", F.lit(0)) == F.col("n_lines") - 1)
-        .select("user_a", "user_b", "w")
-    )
-    return pairs.select("user_a", "user_b"), rows
+    return pairs.select(*PAIR).join(found.select(*PAIR, mutual.alias("mutual")), PAIR, "left")
 
 
 def mutual_friends_as_coded(lines: DataFrame) -> DataFrame:
     """(user_a, user_b, mutual) for every pair key the original job forms, self pairs included."""
-    pairs, rows = coded_mutual_rows(lines)
-    sets = rows.groupBy("user_a", "user_b").agg(F.array_sort(F.collect_list("w")).alias("mutual"))
-    return pairs.join(sets, ["user_a", "user_b"], "left").select(
-        "user_a", "user_b", F.coalesce("mutual", empty_ids()).alias("mutual")
-    )
+    pairs = _pair_lines(lines)
+    alone = pairs.where(F.size("lines") == 1).select(*PAIR, F.col("lines")[0]["line_key"].alias("line_key"))
+    whole = alone.join(lines, "line_key").select(*PAIR, F.array_sort("items").alias("mutual"))
+    several = _in_all_lines(pairs, lines)
+    return several.select(*PAIR, F.coalesce("mutual", empty_ids()).alias("mutual")).unionByName(whole)
 
 
 def mutual_friend_counts_as_coded(lines: DataFrame) -> DataFrame:
@@ -88,10 +78,10 @@ def mutual_friend_counts_as_coded(lines: DataFrame) -> DataFrame:
 
     Single-id records of list-less lines appear with user_b NULL and a count of 1.
     """
-    pairs, rows = coded_mutual_rows(lines)
-    counts = rows.groupBy("user_a", "user_b").agg(F.count(F.lit(1)).alias("n"))
-    scored = pairs.join(counts, ["user_a", "user_b"], "left").select(
-        "user_a", "user_b", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_mutual")
+    pairs = _pair_lines(lines)
+    alone = pairs.where(F.size("lines") == 1).select(*PAIR, F.col("lines")[0]["size"].cast("bigint").alias("n_mutual"))
+    several = _in_all_lines(pairs, lines).select(
+        *PAIR, F.size(F.coalesce("mutual", empty_ids())).cast("bigint").alias("n_mutual")
     )
     singles = (
         lines.where(F.size("items") == 0)
@@ -99,7 +89,7 @@ def mutual_friend_counts_as_coded(lines: DataFrame) -> DataFrame:
         .distinct()
         .select("user_a", F.lit(None).cast("bigint").alias("user_b"), F.lit(1).cast("bigint").alias("n_mutual"))
     )
-    return scored.unionByName(singles)
+    return several.unionByName(alone).unionByName(singles)
 
 
 def top_mutual_friend_pairs_as_coded(lines: DataFrame, k: int = 10) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from amicus.operators import as_coded
+from amicus.operators import as_coded, overlap
 from amicus.plans import graph
 from amicus.sources import classify_adjacency_lines
 
@@ -60,6 +62,25 @@ def test_matches_simulation_on_irregular_lines(spark):
     assert all(r.n_mutual == 1 for r in counts if r.user_b is None)
 
 
+def test_long_lines_are_intersected_in_parts(spark, monkeypatch):
+    """The outcome is the same however many parts a line is cut into, with pairs of up to four lines."""
+    monkeypatch.setattr(overlap, "PART", 3)
+    rng = random.Random(3)
+    made = [f"{rng.randrange(12)}\t{','.join(str(rng.randrange(40)) for _ in range(rng.choice([2, 5, 60])))}" for _ in range(30)]
+    lines = as_coded.coded_lines(classify_adjacency_lines(spark.createDataFrame([(x,) for x in made], "line string")))
+    got = {(r.user_a, r.user_b): list(r.mutual) for r in as_coded.mutual_friends_as_coded(lines).collect()}
+    want, _ = simulate(made)
+    assert got == want
+
+
+def test_lists_travel_whole(spark):
+    """A pair sends its shorter list as one row, so far fewer rows are shuffled than there are ids on the lists."""
+    sent = spark.createDataFrame([("a", "b", 1000)], "smaller string, larger string, larger_size int")
+    sets = spark.range(1000).select(F.explode(F.array(F.lit("a"), F.lit("b"))).alias("id"), F.col("id").alias("member"))
+    rows = overlap.shared_members(sent, sets).collect()
+    assert [sorted(r.shared) for r in rows] == [list(range(1000))]
+
+
 @pytest.mark.parametrize("scale", ["sf0.001"])
 def test_matches_simulation_on_table(spark, scale):
     from tests.conftest import folder

@@ -71,6 +71,8 @@ def test_long_lines_are_intersected_in_parts(spark, monkeypatch):
     got = {(r.user_a, r.user_b): list(r.mutual) for r in as_coded.mutual_friends_as_coded(lines).collect()}
     want, _ = simulate(made)
     assert got == want
+    counts = {(r.user_a, r.user_b): r.n_mutual for r in as_coded.mutual_friend_counts_as_coded(lines).collect()}
+    assert counts == {pair: len(mutual) for pair, mutual in want.items()}
 
 
 def test_lists_travel_whole(spark):

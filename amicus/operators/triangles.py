@@ -1,8 +1,8 @@
 """Triangle measures on the cleaned (symmetric) graph.
 
 Everything starts from the per-edge support: for each friendship (a, b), the number of common
-friends |N(a) & N(b)|, computed by :func:`amicus.operators.mutual.common_neighbors` (expanding
-the lower-degree end). Each triangle is seen once per edge, so
+friends |N(a) & N(b)|, computed by :func:`amicus.operators.mutual.shared_neighbors` (sending
+the shorter list). Each triangle is seen once per edge, so
     triangles      = sum(support) / 3
     triangles(u)   = sum of support over u's edges / 2
 """
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amicus.operators.graph import degrees, edge_pairs
-from amicus.operators.mutual import common_neighbors, mutual_friend_counts, shorter_end_first
+from amicus.operators.mutual import mutual_friend_counts, shared_neighbors, shorter_end_first
 
 
 def edge_support(edges: DataFrame) -> DataFrame:
@@ -23,18 +23,16 @@ def edge_support(edges: DataFrame) -> DataFrame:
 
 def triangle_count(edges: DataFrame) -> DataFrame:
     """One row: the number of triangles in the graph."""
-    return common_neighbors(edge_pairs(edges), edges).agg(
-        F.expr("count(1) div 3").alias("triangles")
+    return shared_neighbors(edge_pairs(edges), edges).agg(
+        F.expr("coalesce(sum(size(shared)), 0) div 3").alias("triangles")
     )
 
 
 def triangles_per_user(users: DataFrame, edges: DataFrame) -> DataFrame:
     """Number of triangles each user belongs to, 0 included."""
-    rows = common_neighbors(edge_pairs(edges), edges)
-    ends = rows.select(F.col("user_a").alias("user_id")).unionByName(
-        rows.select(F.col("user_b").alias("user_id"))
-    )
-    per_user = ends.groupBy("user_id").agg(F.expr("count(1) div 2").alias("t"))
+    found = shared_neighbors(edge_pairs(edges), edges).select("user_a", "user_b", F.size("shared").alias("n"))
+    ends = found.select(F.explode(F.array("user_a", "user_b")).alias("user_id"), "n")
+    per_user = ends.groupBy("user_id").agg(F.expr("sum(n) div 2").alias("t"))
     return users.join(per_user, "user_id", "left").select(
         "user_id", F.coalesce("t", F.lit(0)).cast("bigint").alias("triangles")
     )

@@ -12,6 +12,7 @@ enough for the shortest phrase, enter the index. That loses no occurrence.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -216,6 +217,19 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
+def _shards(column: pa.Array, most: int = 4 << 20) -> Iterator[list[str | None]]:
+    """The texts in lists of about ``most`` characters: words and index take many times the room of their text."""
+    some, size = [], 0
+    for text in column:
+        some.append(text.as_py())
+        size += len(some[-1] or "")
+        if size >= most:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
+
+
 def benchmark_passages(
     text: Column,
     benchmark: DataFrame,
@@ -241,7 +255,8 @@ def benchmark_passages(
 
     @F.arrow_udf(RESULT)
     def passages(column: pa.Array) -> pa.Array:
-        found = find_phrases(column.to_pylist(), [b.value for b in shared])
+        blocks = [b.value for b in shared]
+        found = (one for texts in _shards(column) for one in find_phrases(texts, blocks))
         rows = [{"n_words": n, "spans": [{"start": a, "end": b} for a, b in s], "items": i} for n, s, i in found]
         span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
         kind = pa.struct([("n_words", pa.int64()), ("spans", pa.list_(span)), ("items", pa.list_(pa.string()))])

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from amicus.llm import decontaminate
 from amicus.llm.decontaminate import benchmark_passages, find_phrases, hit_words, phrases_of
 
 
@@ -51,3 +53,9 @@ def test_column_on_small_tables(spark):
     assert rows == {1: (22, 20, ["1"]), 2: (3, 2, ["2"]), 3: (0, 0, []), 4: (rows[4][0], 0, [])}
     empty = frame.select(benchmark_passages(F.col("text"), items.limit(0)).alias("p"))
     assert [r.p["items"] for r in empty.collect()] == [[]] * 4
+
+
+def test_texts_are_searched_in_shards_of_bounded_size():
+    texts = ["a" * 30, None, "b" * 80, "", "c" * 10]
+    shards = list(decontaminate._shards(pa.array(texts), most=100))
+    assert shards == [texts[:3], texts[3:]]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from amicus.operators.rating_cells import RatingCells
 from amicus.session import RoundTables, materialize
 
 
@@ -18,25 +19,23 @@ def reviewer_adjusted_ratings(reviews: DataFrame, prior: float = 5.0, tolerance:
     twice, and the driver sees a few totals. A is at least ``prior`` in every direction, so
     a remainder of norm ``prior * tolerance`` bounds the error of every merit by ``tolerance``.
     """
-    business, user = F.col("business_id"), "user_id"
+    business = F.col("business_no")
     with RoundTables(reviews.sparkSession, "fair-ratings") as rounds:
-        cells = rounds.cut(
-            reviews.groupBy(user, "business_id").agg(F.count(F.lit(1)).alias("n"), F.sum("stars").alias("stars"))
-        )
-        mean = cells.agg(F.sum("stars") / F.sum("n")).first()[0]
-        weights = rounds.cut(cells.groupBy(user).agg((F.sum("n") + prior).alias("weight")))
-        cells = rounds.cut(cells.join(weights, user))
+        cells = RatingCells.of(reviews, rounds)
+        mean = cells.by_user.agg(F.sum("stars") / F.sum("n")).first()[0]
+        weights = rounds.cut(cells.by_user.groupBy("user_no").agg((F.sum("n") + prior).alias("weight")))
 
         def spread(values: DataFrame) -> DataFrame:
             """Sum ``value`` of (user, business) rows per user, divide by the weight, and sum that per business."""
-            per_user = values.groupBy(user).agg((F.sum("value") / F.first("weight")).alias("lean"))
-            back = cells.join(per_user, user)
-            return back.groupBy("business_id").agg(F.sum(F.col("n") * F.col("lean")).alias("spread"))
+            per_user = values.groupBy("user_no").agg(F.sum("value").alias("total")).join(weights, "user_no")
+            lean = per_user.select("user_no", (F.col("total") / F.col("weight")).alias("lean"))
+            back = cells.by_user.join(lean, "user_no")
+            return back.groupBy("business_no").agg(F.sum(F.col("n") * F.col("lean")).alias("spread"))
 
         above = F.col("stars") - F.col("n") * F.lit(mean)
-        own = cells.groupBy("business_id").agg(F.sum("n").alias("n_reviews"), F.sum(above).alias("above"))
+        own = cells.by_business.groupBy("business_no").agg(F.sum("n").alias("n_reviews"), F.sum(above).alias("above"))
         state = rounds.cut(
-            own.join(spread(cells.withColumn("value", above)), "business_id").select(
+            own.join(spread(cells.by_user.withColumn("value", above)), "business_no").select(
                 business,
                 "n_reviews",
                 F.lit(0.0).alias("merit"),
@@ -48,9 +47,9 @@ def reviewer_adjusted_ratings(reviews: DataFrame, prior: float = 5.0, tolerance:
         totals = [F.sum(F.col("rest") * F.col("rest")), F.sum(scaled)]
         norm, size = state.agg(*totals).first()
         while norm is not None and norm > (prior * tolerance) ** 2:
-            values = cells.join(state.select(business, "step"), "business_id").withColumn("value", F.col("n") * F.col("step"))
+            values = cells.by_business.join(state.select(business, "step"), "business_no").withColumn("value", F.col("n") * F.col("step"))
             turned = (F.col("n_reviews") + prior) * F.col("step") - F.col("spread")
-            state = rounds.cut(state.join(spread(values), "business_id").withColumn("turned", turned).drop("spread"))
+            state = rounds.cut(state.join(spread(values), "business_no").withColumn("turned", turned).drop("spread"))
             length = size / state.agg(F.sum(F.col("step") * F.col("turned"))).first()[0]
             state = state.withColumn("merit", F.col("merit") + length * F.col("step")).withColumn(
                 "rest", F.col("rest") - length * F.col("turned")
@@ -58,4 +57,5 @@ def reviewer_adjusted_ratings(reviews: DataFrame, prior: float = 5.0, tolerance:
             norm, new_size = state.agg(*totals).first()
             step = F.col("rest") / (F.col("n_reviews") + prior) + (new_size / size) * F.col("step")
             state, size = state.withColumn("step", step).drop("turned"), new_size
-        return materialize(state.select(business, (F.lit(mean) + F.col("merit")).alias("adjusted_stars"), "n_reviews"), "fair-ratings")
+        named = state.join(cells.businesses, "business_no")
+        return materialize(named.select("business_id", (F.lit(mean) + F.col("merit")).alias("adjusted_stars"), "n_reviews"), "fair-ratings")

@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 
 from amicus.operators.fair_ratings import reviewer_adjusted_ratings
+from amicus.operators.rating_cells import RatingCells
 from amicus.plans import inputs
+from amicus.session import RoundTables
 from tests.conftest import folder
 
 
@@ -39,3 +41,15 @@ def test_matches_the_dense_solution(spark, scale):
 
 def test_no_reviews(spark):
     assert reviewer_adjusted_ratings(spark.createDataFrame([], "user_id string, business_id string, stars double")).count() == 0
+
+
+def test_rating_cells_stay_in_place_when_joined_by_either_end(spark):
+    rows = [("u1", "b1", 5.0), ("u1", "b1", 3.0), ("u2", "b1", 4.0), ("u2", "b2", 1.0)]
+    reviews = spark.createDataFrame(rows, "user_id string, business_id string, stars double")
+    with RoundTables(spark, "test") as rounds:
+        cells = RatingCells.of(reviews, rounds)
+        named = cells.by_user.join(cells.users, "user_no").join(cells.businesses, "business_no")
+        got = sorted(tuple(r) for r in named.select("user_id", "business_id", "n", "stars").collect())
+        assert got == [("u1", "b1", 2, 8.0), ("u2", "b1", 1, 4.0), ("u2", "b2", 1, 1.0)]
+        for table, end in ((cells.by_user, "user_no"), (cells.by_business, "business_no")):
+            assert "Exchange" not in table.groupBy(end).count()._jdf.queryExecution().executedPlan().toString()

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from amicus.operators.rating_cells import RatingCells
 from amicus.session import RoundTables
 
 
@@ -71,26 +72,21 @@ def fit_bias_model(
         empty_b = spark.createDataFrame([], "business_id string, b_business double")
         return BiasModel(0.0, empty_u, empty_b)
     with RoundTables(spark, "bias-model") as tables:
-        rows = tables.cut(rows)
-        user_bias = tables.cut(rows.select("user_id").distinct().withColumn("b_user", F.lit(0.0)))
+        cells = RatingCells.of(rows, tables)
+
+        def offsets(rated: DataFrame, known: DataFrame, by: str, of: str, reg: float) -> DataFrame:
+            """What the ratings of each ``of`` leave over on average, once those of ``by`` are taken off."""
+            left = F.col("stars") - F.col("n") * (F.lit(mean) + F.col(f"b_{by}"))
+            sums = rated.join(known, f"{by}_no").groupBy(f"{of}_no").agg(F.sum(left).alias("r"), F.sum("n").alias("n"))
+            return tables.cut(sums.select(f"{of}_no", (F.col("r") / (F.col("n") + F.lit(reg))).alias(f"b_{of}")))
+
+        user_bias = tables.cut(cells.users.select("user_no", F.lit(0.0).alias("b_user")))
         business_bias = None
         for _ in range(rounds):
-            resid = rows.join(user_bias, "user_id").select(
-                "business_id", (F.col("stars") - F.lit(mean) - F.col("b_user")).alias("r")
-            )
-            business_bias = tables.cut(
-                resid.groupBy("business_id").agg(
-                    (F.sum("r") / (F.count(F.lit(1)) + F.lit(business_reg))).alias("b_business")
-                )
-            )
-            resid = rows.join(business_bias, "business_id").select(
-                "user_id", (F.col("stars") - F.lit(mean) - F.col("b_business")).alias("r")
-            )
-            user_bias = tables.cut(
-                resid.groupBy("user_id").agg(
-                    (F.sum("r") / (F.count(F.lit(1)) + F.lit(user_reg))).alias("b_user")
-                )
-            )
+            business_bias = offsets(cells.by_user, user_bias, "user", "business", business_reg)
+            user_bias = offsets(cells.by_business, business_bias, "business", "user", user_reg)
+        user_bias = user_bias.join(cells.users, "user_no").select("user_id", "b_user")
+        business_bias = business_bias.join(cells.businesses, "business_no").select("business_id", "b_business")
         model_root = tables.root + "-model"
         model = BiasModel(mean, user_bias, business_bias)
         model.save(model_root)

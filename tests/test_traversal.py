@@ -142,3 +142,18 @@ def test_cores_of_a_long_path(spark):
     users = spark.createDataFrame([(i,) for i in range(n + 1)], "user_id bigint")
     found = traversal.core_numbers(users, spark.createDataFrame(edges, "user_id bigint, friend_id bigint"))
     assert {r.core for r in found.collect()} == {1}
+
+
+def test_pagerank_is_exact_within_its_tolerance(spark):
+    """A long path mixes slowly; two users without friends share their rank with all."""
+    n, linked = 42, 40
+    pairs = [(i, i + 1) for i in range(linked - 1)]
+    edges = spark.createDataFrame(pairs + [(b, a) for a, b in pairs], "user_id long, friend_id long")
+    users = spark.createDataFrame([(i,) for i in range(n)], "user_id long")
+    step = np.full((n, n), 1 / n)
+    step[:, :linked] = 0
+    for a, b in pairs:
+        step[a, b], step[b, a] = 1 / (1 + (0 < b < linked - 1)), 1 / (1 + (0 < a < linked - 1))
+    want = np.linalg.solve(np.eye(n) - 0.85 * step, np.full(n, 0.15 / n))
+    got = np.array([r["rank"] for r in traversal.pagerank(users, edges).orderBy("user_id").collect()])
+    assert np.abs(got / want - 1).max() < 2e-5

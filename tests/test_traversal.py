@@ -9,6 +9,7 @@ import pytest
 
 from amicus.operators import traversal
 from amicus.plans import graph
+from amicus.session import RoundTables
 from tests.conftest import folder
 
 
@@ -144,6 +145,17 @@ def test_cores_of_a_long_path(spark):
     assert {r.core for r in found.collect()} == {1}
 
 
+def test_only_edges_around_few_changes_are_counted_again(spark):
+    """On a path of 100 users, a change of user 50 concerns users 49 and 51 alone."""
+    pairs = [(i, i + 1) for i in range(99)]
+    edges = spark.createDataFrame(pairs + [(b, a) for a, b in pairs], "user_id long, friend_id long")
+    changed = spark.createDataFrame([(50,)], "user_id long")
+    with RoundTables(spark, "test") as rounds:
+        left = sorted(tuple(r) for r in traversal._edges_to_count(edges, changed, 100, rounds).collect())
+        assert left == [(49, 48), (49, 50), (51, 50), (51, 52)]
+        assert traversal._edges_to_count(edges, edges.select("user_id"), 100, rounds).count() == edges.count()
+
+
 def test_pagerank_is_exact_within_its_tolerance(spark):
     """A long path mixes slowly; two users without friends share their rank with all."""
     n, linked = 42, 40

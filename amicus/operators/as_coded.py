@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from amicus.functions.text import rows_where
 from amicus.operators.graph import empty_ids
 from amicus.operators.overlap import shared_members
+from amicus.operators.ranking import top_k_of_largest
 
 PAIR = ["user_a", "user_b"]
 
@@ -35,13 +36,24 @@ def coded_lines(classified: DataFrame) -> DataFrame:
     )
 
 
-def _pair_lines(lines: DataFrame) -> DataFrame:
-    """(user_a, user_b, lines): the keys and sizes of the lines that reach each pair, the shortest first."""
+def _pair_lines(lines: DataFrame, least: int = 0) -> DataFrame:
+    """(user_a, user_b, lines): the keys and sizes of the lines that reach each pair, the shortest first.
+
+    With ``least``, only pairs that no line with fewer ids reaches.
+    """
     u, s = F.col("user_id"), F.col("s")
     listed = lines.select("line_key", "user_id", F.size("items").alias("size"), F.explode("items").alias("s"))
+    if least:
+        # A short line rules out the pairs it reaches, which matters where a long line may reach them too.
+        long, short = listed.where(F.col("size") >= least), listed.where(F.col("size") < least)
+        heads = lines.where(F.size("items") >= least).select("user_id").distinct()
+        listed = long.unionByName(short.join(heads, "user_id", "left_semi")).unionByName(
+            short.join(heads.withColumnRenamed("user_id", "s"), "s", "left_semi")
+        )
     reached = listed.select(F.least(u, s).alias("user_a"), F.greatest(u, s).alias("user_b"), "size", "line_key")
     by_size = F.sort_array(F.collect_list(F.struct("size", "line_key")))
-    return reached.repartition(*PAIR).groupBy(*PAIR).agg(by_size.alias("lines"))
+    pairs = reached.repartition(*PAIR).groupBy(*PAIR).agg(by_size.alias("lines"))
+    return pairs.where(F.col("lines")[0]["size"] >= least) if least else pairs
 
 
 def _in_all_lines(pairs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -73,12 +85,13 @@ def mutual_friends_as_coded(lines: DataFrame) -> DataFrame:
     return several.select(*PAIR, F.coalesce("mutual", empty_ids()).alias("mutual")).unionByName(whole)
 
 
-def mutual_friend_counts_as_coded(lines: DataFrame) -> DataFrame:
+def mutual_friend_counts_as_coded(lines: DataFrame, least: int = 0) -> DataFrame:
     """(user_a, user_b, n_mutual) as the original counting job scores them.
 
-    Single-id records of list-less lines appear with user_b NULL and a count of 1.
+    Single-id records of list-less lines appear with user_b NULL and a count of 1. With ``least``, pairs
+    that a line with fewer ids reaches are left out: they score less than that.
     """
-    pairs = _pair_lines(lines)
+    pairs = _pair_lines(lines, least)
     alone = pairs.where(F.size("lines") == 1).select(*PAIR, F.col("lines")[0]["size"].cast("bigint").alias("n_mutual"))
     several = _in_all_lines(pairs, lines).select(
         *PAIR, F.size(F.coalesce("mutual", empty_ids())).cast("bigint").alias("n_mutual")
@@ -93,9 +106,13 @@ def mutual_friend_counts_as_coded(lines: DataFrame) -> DataFrame:
 
 
 def top_mutual_friend_pairs_as_coded(lines: DataFrame, k: int = 10) -> DataFrame:
-    """The original counting job's top k, ties broken by user_a then user_b (single ids last)."""
-    return (
-        mutual_friend_counts_as_coded(lines)
-        .orderBy(F.desc("n_mutual"), "user_a", F.asc_nulls_last("user_b"))
-        .limit(k)
-    )
+    """The original counting job's top k, ties broken by user_a then user_b (single ids last).
+
+    The pairs of long lines are scored first, and those of shorter ones as long as they could be among the k.
+    """
+    order = [F.desc("n_mutual"), F.asc("user_a"), F.asc_nulls_last("user_b")]
+
+    def best(least: int) -> DataFrame:
+        return mutual_friend_counts_as_coded(lines, least).orderBy(*order).limit(k)
+
+    return top_k_of_largest(best, lines.select(F.size("items").alias("size")), "n_mutual", k).orderBy(*order)

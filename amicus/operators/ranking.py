@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +19,22 @@ def top_k(df: DataFrame, score: str, k: int = 10, ties: Sequence[str] = ()) -> D
     return df.orderBy(F.desc(score), *[F.asc(c) for c in ties]).limit(k)
 
 
+def top_k_of_largest(best: Callable[[int], DataFrame], sizes: DataFrame, score: str, k: int = 10) -> DataFrame:
+    """The k best of rows that compare sets, and so score no more than the smallest of their sets is large.
+
+    ``best(least)`` gives the top k of the rows whose sets all have ``least`` members or more, and ``sizes``
+    the ``size`` of every set. The rows of the largest sets are scored first. Once k of them score ``least``,
+    no row left out can be among the best; until then more are scored, in the end all.
+    """
+    levels = sizes.agg(F.percentile_approx("size", [0.999, 0.97])).first()[0] or []
+    for least in sorted({0, *levels}, reverse=True):
+        top = materialize(best(least), "top-rows")
+        found, kth = top.agg(F.count(F.lit(1)), F.min(score)).first()
+        if found == k and (kth or 0) >= least:
+            break
+    return top
+
+
 def top_k_per_group(
     df: DataFrame,
     group: str,

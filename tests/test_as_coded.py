@@ -93,3 +93,19 @@ def test_matches_simulation_on_table(spark, scale):
     want, _ = simulate(accepted)
     got = {(r.user_a, r.user_b): list(r.mutual) for r in graph.mutual_friends_as_coded(spark, path).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("k", [3, 10, 1000])
+def test_top_pairs_settle_on_the_long_lines(spark, monkeypatch, k):
+    """The top k is that of all pairs, and shorter lines are compared only when they could still matter."""
+    rng = random.Random(5)  # lines made up for the test: many short ones, a few long ones that hold the best pairs
+    made = [f"{u}\t{','.join(str(x) for x in rng.sample(range(200), 80 if u < 8 else 4))}" for u in range(200)]
+    made += ["201\t", "3\t5,6"]
+    lines = as_coded.coded_lines(classify_adjacency_lines(spark.createDataFrame([(x,) for x in made], "line string")))
+    asked, count = [], as_coded.mutual_friend_counts_as_coded
+    monkeypatch.setattr(as_coded, "mutual_friend_counts_as_coded", lambda rows, least=0: asked.append(least) or count(rows, least))
+    got = [tuple(r) for r in as_coded.top_mutual_friend_pairs_as_coded(lines, k).collect()]
+    mutual, singles = simulate(made)
+    scored = [(a, b, len(m)) for (a, b), m in mutual.items()] + [(u, None, 1) for u in singles]
+    assert got == sorted(scored, key=lambda r: (-r[2], r[0], r[1] is None, r[1]))[:k]
+    assert (asked[-1] > 0) == (k < 1000)

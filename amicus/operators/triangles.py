@@ -1,10 +1,8 @@
 """Triangle measures on the cleaned (symmetric) graph.
 
-Everything starts from the per-edge support: for each friendship (a, b), the number of common
+Measures of a friendship start from its support: for each friendship (a, b), the number of common
 friends |N(a) & N(b)|, computed by :func:`amicus.operators.mutual.shared_neighbors` (sending
-the shorter list). Each triangle is seen once per edge, so
-    triangles      = sum(support) / 3
-    triangles(u)   = sum of support over u's edges / 2
+the shorter list). Where only triangles are counted, each is looked for once, see :func:`triangle_corners`.
 """
 
 from __future__ import annotations
@@ -12,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from amicus.operators.graph import degrees, edge_pairs
-from amicus.operators.mutual import mutual_friend_counts, shared_neighbors, shorter_end_first
+from amicus.operators.graph import degrees, edge_pairs, pair_edges
+from amicus.operators.mutual import mutual_friend_counts, shorter_end_first
+from amicus.session import materialize
 
 
 def edge_support(edges: DataFrame) -> DataFrame:
@@ -21,18 +20,41 @@ def edge_support(edges: DataFrame) -> DataFrame:
     return mutual_friend_counts(edge_pairs(edges), edges)
 
 
+def triangle_corners(edges: DataFrame) -> DataFrame:
+    """(user_a, user_b, shared): every triangle once, its third corners in an array for the pair of the other two.
+
+    Each friendship is kept only by its end with fewer friends, which leaves even the most popular users
+    short lists. A triangle's least popular corner keeps both others. It sends the more popular one to
+    the other, who keeps it as well.
+    """
+    by_friends = F.sort_array(F.collect_list(F.struct("other_size", "other_id")))["other_id"]
+    ends = shorter_end_first(edge_pairs(edges), edges)
+    kept = materialize(ends.groupBy(F.col("expand_id").alias("user_id")).agg(by_friends.alias("friends")), "kept-friends")
+    sent = kept.select(F.col("user_id").alias("user_a"), "friends", F.posexplode("friends").alias("at", "user_b")).where(
+        F.col("at") + 1 < F.size("friends")
+    )
+    more_popular = F.slice("friends", F.col("at") + 2, F.size("friends"))
+    return (
+        sent.select("user_a", "user_b", more_popular.alias("sent"))
+        .join(kept.select(F.col("user_id").alias("user_b"), "friends"), "user_b")
+        .select("user_a", "user_b", F.array_intersect("friends", "sent").alias("shared"))
+        .where(F.size("shared") > 0)
+    )
+
+
 def triangle_count(edges: DataFrame) -> DataFrame:
     """One row: the number of triangles in the graph."""
-    return shared_neighbors(edge_pairs(edges), edges).agg(
-        F.expr("coalesce(sum(size(shared)), 0) div 3").alias("triangles")
-    )
+    return triangle_corners(edges).agg(F.coalesce(F.sum(F.size("shared")), F.lit(0)).cast("bigint").alias("triangles"))
 
 
 def triangles_per_user(users: DataFrame, edges: DataFrame) -> DataFrame:
     """Number of triangles each user belongs to, 0 included."""
-    found = shared_neighbors(edge_pairs(edges), edges).select("user_a", "user_b", F.size("shared").alias("n"))
-    ends = found.select(F.explode(F.array("user_a", "user_b")).alias("user_id"), "n")
-    per_user = ends.groupBy("user_id").agg(F.expr("sum(n) div 2").alias("t"))
+    n = F.size("shared")
+    corners = F.concat(
+        F.array(*[F.struct(F.col(end).alias("user_id"), n.alias("n")) for end in ("user_a", "user_b")]),
+        F.transform("shared", lambda w: F.struct(w.alias("user_id"), F.lit(1).alias("n"))),
+    )
+    per_user = triangle_corners(edges).select(F.inline(corners)).groupBy("user_id").agg(F.sum("n").alias("t"))
     return users.join(per_user, "user_id", "left").select(
         "user_id", F.coalesce("t", F.lit(0)).cast("bigint").alias("triangles")
     )
@@ -40,6 +62,7 @@ def triangles_per_user(users: DataFrame, edges: DataFrame) -> DataFrame:
 
 def local_clustering(users: DataFrame, edges: DataFrame) -> DataFrame:
     """t / (d(d-1)/2) per user when d >= 2, else null."""
+    edges = pair_edges(materialize(edge_pairs(edges), "friendships"))
     d = F.coalesce(F.col("degree"), F.lit(0))
     return (
         triangles_per_user(users, edges)

@@ -31,3 +31,12 @@ def test_triangles_with_lists_in_parts(spark, monkeypatch):
     users = edges.select("user_id").distinct()
     assert {r.user_id: r.triangles for r in triangles.triangles_per_user(users, edges).collect()} == want
     assert triangles.triangle_count(edges).first().triangles == sum(want.values()) // 3
+
+
+def test_every_triangle_is_found_once(spark):
+    """Nine friends around two hubs: each triangle comes once, not once for each of its three friendships."""
+    links = {(h, u) for h in (0, 1) for u in range(2, 9)} | {(0, 1), (2, 3), (3, 4)}
+    edges = spark.createDataFrame([e for a, b in links for e in [(a, b), (b, a)]], "user_id bigint, friend_id bigint")
+    found = [frozenset((r.user_a, r.user_b, w)) for r in triangles.triangle_corners(edges).collect() for w in r.shared]
+    want = {frozenset((a, b, c)) for a, b in links for c in range(9) if {(min(a, c), max(a, c)), (min(b, c), max(b, c))} <= links}
+    assert len(found) == len(want) and set(found) == want

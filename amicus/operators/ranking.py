@@ -23,16 +23,14 @@ def top_k_of_largest(best: Callable[[int], DataFrame], sizes: DataFrame, score:
     """The k best of rows that compare sets, and so score no more than the smallest of their sets is large.
 
     ``best(least)`` gives the top k of the rows whose sets all have ``least`` members or more, and ``sizes``
-    the ``size`` of every set. The rows of the largest sets are scored first. Once k of them score ``least``,
-    no row left out can be among the best; until then more are scored, in the end all.
+    the ``size`` of every set. The rows of the largest sets are scored first. No row with a set smaller than
+    the k-th score found there can be among the best, so only the others are scored then.
     """
-    levels = sizes.agg(F.percentile_approx("size", [0.999, 0.97])).first()[0] or []
-    for least in sorted({0, *levels}, reverse=True):
-        top = materialize(best(least), "top-rows")
-        found, kth = top.agg(F.count(F.lit(1)), F.min(score)).first()
-        if found == k and (kth or 0) >= least:
-            break
-    return top
+    least = sizes.agg(F.percentile_approx("size", 0.99)).first()[0] or 0
+    top = materialize(best(least), "top-rows")
+    found, kth = top.agg(F.count(F.lit(1)), F.min(score)).first()
+    enough = kth or 0 if found == k else 0
+    return top if enough >= least else materialize(best(enough), "top-rows")
 
 
 def top_k_per_group(

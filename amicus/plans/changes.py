@@ -97,7 +97,8 @@ def degree_change_per_user(spark: SparkSession, folder: str) -> DataFrame:
 def top_mutual_friend_pairs_after_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The ten friendships with the most mutual friends after all changes."""
     cg = ChangedGraph(spark, folder)
-    return m.top_pairs(m.mutual_friend_counts(cg.pairs, cg.edges))
+    pairs = materialize(cg.pairs, "changed-friendships")
+    return m.top_mutual_pairs(pairs, g.pair_edges(pairs))
 
 
 def hourly_friendship_activity(spark: SparkSession, folder: str) -> DataFrame:

@@ -103,7 +103,7 @@ def mutual_friend_counts_job(
 ) -> DataFrame:
     """The k friendships with the most mutual friends, written in rank order, replacing output."""
     listed = listed_edges(listing(_adjacency(spark, adjacency_path, quarantine or _beside(output_path))))
-    result = m.top_pairs(m.mutual_friend_counts(friend_pairs(listed), listed), k)
+    result = m.top_mutual_pairs(friend_pairs(listed), listed, k)
     write_tab_separated(result.select(_pair_key(), "n_mutual"), output_path, REPLACE, single_file=True)
     return result
 

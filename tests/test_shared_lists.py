@@ -40,3 +40,18 @@ def test_every_triangle_is_found_once(spark):
     found = [frozenset((r.user_a, r.user_b, w)) for r in triangles.triangle_corners(edges).collect() for w in r.shared]
     want = {frozenset((a, b, c)) for a, b in links for c in range(9) if {(min(a, c), max(a, c)), (min(b, c), max(b, c))} <= links}
     assert len(found) == len(want) and set(found) == want
+
+
+def test_top_pairs_compare_long_lists_first(spark, monkeypatch):
+    """The top k is that of all pairs, ties and pairs without mutual friends included."""
+    rng = random.Random(2)
+    links = {(a, b) for a in range(25) for b in range(a) if rng.random() < 0.8}
+    links |= {(a, rng.randrange(a)) for a in range(25, 900)}
+    edges = spark.createDataFrame([e for a, b in links for e in [(a, b), (b, a)]], "user_id bigint, friend_id bigint")
+    pairs = edges.where("user_id < friend_id").toDF("user_a", "user_b")
+    want = [tuple(r) for r in mutual.top_pairs(mutual.mutual_friend_counts(pairs, edges), 2000).collect()]
+    compared, count = [], mutual.mutual_friend_counts
+    monkeypatch.setattr(mutual, "mutual_friend_counts", lambda asked, lists: compared.append(asked.count()) or count(asked, lists))
+    for k in (10, 2000):
+        assert [tuple(r) for r in mutual.top_mutual_pairs(pairs, edges, k).collect()] == want[:k]
+        assert (compared[-1] < len(links) / 2) == (k == 10)

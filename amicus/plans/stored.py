@@ -106,7 +106,7 @@ def answer_jobs(spark: SparkSession, root: str, pairs=FIXED_PAIRS, locality: str
         m.mutual_friends_of(adjacency.withColumnRenamed("friends", "friend_ids"), fixed_pairs_frame(spark, pairs), bounded=True).select(
             pair.alias("pair"), "mutual"
         ),
-        m.top_pairs(m.mutual_friend_counts(g.friend_pairs(listed), listed)).select(pair.alias("pair"), "n_mutual"),
+        m.top_mutual_pairs(g.friend_pairs(listed), listed).select(pair.alias("pair"), "n_mutual"),
         r.top_rated_businesses(reviews, businesses),
         r.user_ratings_in_locality(reviews, businesses, locality),
     ]

@@ -11,6 +11,7 @@ from tests.conftest import folder
 QUERIES = [
     graph.mutual_friends,
     graph.top_mutual_friend_pairs,
+    graph.top_non_friend_pairs,
     graph.user_degrees,
     graph.friendless_users,
     graph.mutual_friends_as_coded,

@@ -37,7 +37,8 @@ def business_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     The model and the reviewers' histories come from the training reviews alone, so that the
     held-out ones can judge the result.
     """
-    train = materialize(lr.training(inputs.reviews(spark, folder)), "training-reviews")
+    reviews = lr.training(inputs.reviews(spark, folder)).select("user_id", "business_id", "stars")
+    train = materialize(reviews, "training-reviews")
     listed = dedupe_businesses(spark, folder).select("business_id")
     offsets = lr.fit_bias_model(train).business_bias
     scored = listed.join(offsets, "business_id", "left").select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from amicus.operators import ranking
 from amicus.operators.ranking import best_unseen, top_k, top_k_per_group
 
 
@@ -42,3 +43,17 @@ def test_best_unseen_in_small_blocks(spark):
     want = {(u, n + 1, i) for u, some in seen.items() for n, i in enumerate([x for x in names if x not in some][:3])}
     found = [tuple(r) for r in got.collect()]
     assert len(found) == len(want) and set(found) == want
+
+
+def test_best_unseen_looks_through_blocks_only_for_users_who_know_the_first(spark, monkeypatch):
+    """Made-up users: one has seen nearly all of the best items, the others any few."""
+    looked = []
+    by_blocks = ranking._unseen_by_blocks
+    monkeypatch.setattr(ranking, "_unseen_by_blocks", lambda seen, *rest: looked.extend(seen.distinct().collect()) or by_blocks(seen, *rest))
+    rng = random.Random(8)
+    seen = {u: set(rng.sample(range(100), 6)) for u in range(50)} | {50: set(range(15))}
+    rows = spark.createDataFrame([(u, i) for u, some in seen.items() for i in some], "u int, i int")
+    got = best_unseen(rows, spark.createDataFrame([(i, -i) for i in range(100)], "i int, score int"), "u", "i", k=3, block=16)
+    want = {(u, n + 1, i) for u, some in seen.items() for n, i in enumerate(sorted(set(range(100)) - some)[:3])}
+    assert {tuple(r) for r in got.collect()} == want
+    assert {r.u for r in looked} == {50}

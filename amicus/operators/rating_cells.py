@@ -27,11 +27,11 @@ class RatingCells:
     def of(cls, reviews: DataFrame, rounds: RoundTables) -> "RatingCells":
         """The cells of ``reviews``, as tables of ``rounds``."""
         sums = [F.count(F.lit(1)).alias("n"), F.sum("stars").alias("stars")]
-        cells = rounds.cut(reviews.groupBy("user_id", "business_id").agg(*sums))
-        users, businesses = (
-            rounds.cut(cells.select(f"{end}_id").distinct().withColumn(f"{end}_no", F.monotonically_increasing_id()))
-            for end in ("user", "business")
-        )
+        rows = reviews.select("user_id", "business_id", "stars")
+        cells = rounds.cut_by(rows, "user_id", lambda near: near.groupBy("user_id", "business_id").agg(*sums))
+        number = F.monotonically_increasing_id()
+        users = rounds.cut_by(cells.select("user_id").distinct(), "user_id", lambda near: near.withColumn("user_no", number))
+        businesses = rounds.cut(cells.select("business_id").distinct().withColumn("business_no", number))
         numbered = rounds.cut(
             cells.join(users, "user_id").join(businesses, "business_id").select("user_no", "business_no", "n", "stars")
         )

@@ -53,3 +53,10 @@ def test_rating_cells_stay_in_place_when_joined_by_either_end(spark):
         assert got == [("u1", "b1", 2, 8.0), ("u2", "b1", 1, 4.0), ("u2", "b2", 1, 1.0)]
         for table, end in ((cells.by_user, "user_no"), (cells.by_business, "business_no")):
             assert "Exchange" not in table.groupBy(end).count()._jdf.queryExecution().executedPlan().toString()
+
+
+def test_users_are_numbered_where_their_ratings_lie(spark):
+    reviews = spark.createDataFrame([("u1", "b1", 5.0), ("u2", "b1", 4.0)], "user_id string, business_id string, stars double")
+    with RoundTables(spark, "test") as rounds:
+        users = RatingCells.of(reviews, rounds).users
+        assert "Exchange" not in users.groupBy("user_id").count()._jdf.queryExecution().executedPlan().toString()

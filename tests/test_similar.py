@@ -70,3 +70,18 @@ def test_strangers_who_share_one_popular_friend_are_not_compared(spark, monkeypa
     rows = [(u, f) for u in range(1, 1500) for f in (0, 10_000 + 3 * u, 10_001 + 3 * u, 10_002 + 3 * u)]
     assert similar_users(spark.createDataFrame(rows, "user_id long, friend_id long")).isEmpty()
     assert compared == [0]
+
+
+def test_friend_lists_stay_in_place(spark, monkeypatch):
+    """Counting by user moves no list: they are dealt out by user once."""
+    plans = []
+
+    def counted(pairs, lists):
+        plans.append(lists.groupBy("user_id").count()._jdf.queryExecution().executedPlan().toString())
+        return mutual_friend_counts(pairs, lists)
+
+    monkeypatch.setattr(similar, "mutual_friend_counts", counted)
+    rows = [(u, f) for u in range(3) for f in range(10, 20) if (u, f) != (2, 10)]
+    got = similar_users(spark.createDataFrame(rows, "user_id long, friend_id long")).collect()
+    assert sorted(tuple(r) for r in got) == [(0, 1, 1.0), (0, 2, 0.9)]
+    assert len(plans) == 1 and "hashpartitioning(user_id" not in plans[0]

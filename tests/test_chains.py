@@ -7,8 +7,9 @@ from collections import deque
 
 import pytest
 
-from amicus.operators.chains import friend_chains
+from amicus.operators.chains import _hub_levels, friend_chains
 from amicus.plans import graph, inputs
+from amicus.session import RoundTables
 from tests.conftest import folder
 
 
@@ -78,3 +79,12 @@ def test_no_friends_no_chains(spark):
     pairs = spark.createDataFrame([(1, 2)], "user_a bigint, user_b bigint")
     assert [tuple(r) for r in friend_chains(edges, pairs).collect()] == [(1, 2, None, None)]
     assert friend_chains(edges, pairs.limit(0)).isEmpty()
+
+
+def test_all_hubs_share_a_row_for_each_user(spark):
+    """A path of six users, searched from both ends at once."""
+    friends = symmetric([(i, i + 1) for i in range(5)])
+    edges = spark.createDataFrame([(u, v) for u in friends for v in friends[u]], "user_id bigint, friend_id bigint")
+    with RoundTables(spark, "test") as rounds:
+        levels = [{tuple(r) for r in level.collect()} for level in _hub_levels([0, 4], edges, rounds)]
+    assert levels == [{(0, 1), (4, 2)}, {(1, 1), (3, 2), (5, 2)}, {(2, 3)}, {(3, 1), (1, 2)}, {(4, 1), (0, 2)}, {(5, 1)}]
